@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopvalue.operators import audits as au
 from shopvalue.operators import changes as ch
 from shopvalue.operators import cohorts as co
 from shopvalue.operators import customers as cu
 from shopvalue.operators import distribution as di
 from shopvalue.operators import monthly as mo
 from shopvalue.operators import quality as qu
+from shopvalue.operators import reports as rp
 from shopvalue.operators.transactions import transaction_base as _transaction_base
+from shopvalue.sources import manifest as mf
 from shopvalue.sources.export import read_export, read_metric_catalog, read_shard_catalog
 
 
@@ -217,3 +220,109 @@ def reporting_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly chart series on the report basis."""
     return ch.monthly_series(monthly_metrics(spark, source_dir), data_quality(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def report_headline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline value cards with display text."""
+    tx, quality = _base_and_quality(spark, source_dir)
+    return rp.report_headline(cu.overall_summary(cu.customer_summary(tx)), quality)
+
+
+def report_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPI cards of the reporting month."""
+    facts = _facts(spark, source_dir)
+    monthly = mo.monthly_metrics(facts)
+    return rp.report_month(monthly, ch.reporting_month(facts), data_quality(spark, source_dir))
+
+
+def report_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Formatted change table of the reporting month."""
+    quality = data_quality(spark, source_dir)
+    monthly = monthly_metrics(spark, source_dir)
+    changes = ch.monthly_metric_changes(
+        ch.metric_long(monthly, metric_catalog(spark, source_dir), quality))
+    return rp.report_changes(changes, ch.reporting_month(monthly), quality)
+
+
+def insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short findings about customer value."""
+    tx, quality = _base_and_quality(spark, source_dir)
+    customers = cu.customer_summary(tx)
+    deciles = di.decile_summary(di.ranked_customers(customers, quality))
+    return rp.insights(cu.overall_summary(customers), quality, deciles)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-line data quality card."""
+    return rp.quality_report(data_quality(spark, source_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+def param_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parameter values of each daily event."""
+    return au.param_lookup(events(spark, source_dir))
+
+
+def transaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplication audit per event name."""
+    return au.transaction_dedup(events(spark, source_dir))
+
+
+def identity_split_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase ids kept under more than one identity."""
+    return au.identity_split_transactions(transaction_base(spark, source_dir))
+
+
+def cross_month_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase duplicates straddling months."""
+    return au.cross_month_duplicates(_sessions(spark, source_dir))
+
+
+def refund_only_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identified users with refunds but no purchase."""
+    return au.refund_only_users(transaction_base(spark, source_dir))
+
+
+def currency_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases and gross revenue per raw currency text."""
+    return au.currency_breakdown(transaction_base(spark, source_dir))
+
+
+def revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and negative values per event name."""
+    return au.revenue_anomalies(transaction_base(spark, source_dir))
+
+
+def export_day_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar day: shard, rows, dated rows and late rows."""
+    return au.export_day_coverage(events(spark, source_dir), shard_catalog(spark, source_dir))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows stored in another day's shard, by lag."""
+    return au.late_arrivals(events(spark, source_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated rows per export table."""
+    return au.exact_duplicate_rows(events(spark, source_dir))
+
+
+def source_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The export tables a run would read; fails when no daily shard is listed."""
+    return mf.require_daily_shards(mf.source_manifest(shard_catalog(spark, source_dir)))
+
+
+def scan_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes the two raw scans would read, per step and in total."""
+    source_manifest(spark, source_dir)
+    path = table_path(source_dir, "export_events")
+    return mf.scan_estimate(events(spark, source_dir), mf.export_files(spark, path))
+
+
+def approx_monthly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distinct users and sessions from HyperLogLog sketches."""
+    return mo.approx_monthly_traffic(_sessions(spark, source_dir))

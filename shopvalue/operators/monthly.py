@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvalue.functions.numeric import ratio
-from shopvalue.functions.params import param_int, param_int_or_text, param_text
+from shopvalue.functions.params import int_or_text, param_value, text_of, wanted_params
 from shopvalue.functions.text import clean_id
 from shopvalue.operators.dedup import group_columns, keep_survivors
 from shopvalue.sources.export import daily_rows
@@ -49,19 +49,22 @@ def session_frame(events: DataFrame) -> DataFrame:
     Carries the commerce fields too, for the monthly deduplication.
     """
     day = F.try_to_date(F.col("event_date"), "yyyyMMdd")
-    rows = daily_rows(events).withColumn("event_day", day).where(F.col("event_day").isNotNull())
-    session_id = param_int("ga_session_id")
+    rows = (daily_rows(events).withColumn("event_day", day).where(F.col("event_day").isNotNull())
+            .withColumn("_params", wanted_params(("ga_session_id", "session_engaged", "currency"))))
+    session_id = param_value("ga_session_id", "_params")["int_value"]
+    engaged = int_or_text(param_value("session_engaged", "_params"))
     return rows.select(
-        "*",
+        *[c for c in rows.columns if c not in ("event_params", "_params")],
         F.trunc("event_day", "MM").alias("month"),
         session_id.alias("ga_session_id"),
         F.concat(F.col("user_pseudo_id"), F.lit("-"), session_id.cast("string")).alias("session_key"),
         F.when(F.col("user_id").isNotNull(), F.concat(F.lit("u:"), F.col("user_id")))
          .when(F.col("user_pseudo_id").isNotNull(), F.concat(F.lit("p:"), F.col("user_pseudo_id")))
          .alias("analytics_user_key"),
-        (F.coalesce(param_int_or_text("session_engaged"), F.lit(0)) == 1).alias("session_engaged"),
+        (F.coalesce(engaged, F.lit(0)) == 1).alias("session_engaged"),
         (F.coalesce(F.col("is_active_user"), F.lit(False))
          | (F.col("event_name") == "user_engagement")).alias("active_event"),
+        text_of(param_value("currency", "_params")).alias("_currency"),
     )
 
 
@@ -76,18 +79,23 @@ def _fact(kind: str, key: Column, *flags: Column) -> Column:
                     *[f.alias(f"f{i}") for i, f in enumerate(padded)])
 
 
+def _day_fact() -> Column:
+    """The event's day as a fact; its key is the day number since the epoch."""
+    return _fact("d", F.unix_date(F.col("event_day")).cast("string"))
+
+
 def _key_facts(sessions: DataFrame) -> DataFrame:
     name = F.col("event_name")
     step = [name == s for s in FUNNEL_STEPS]
     facts = F.array(
-        _fact("d", F.col("event_day").cast("string")),
+        _day_fact(),
         _fact("u", F.col("analytics_user_key"), F.col("active_event"),
               name.isin("first_visit", "first_open"), *step),
         _fact("s", F.col("session_key"), F.col("session_engaged"), *step),
         _fact("i", F.col("user_id")),
     )
-    return sessions.select(
-        "month", F.explode(F.filter(facts, lambda f: f["key"].isNotNull())).alias("fact"))
+    return (sessions.select("month", F.explode(facts).alias("fact"))
+            .where(F.col("fact.key").isNotNull()))
 
 
 def month_calendar_columns() -> list[Column]:
@@ -111,8 +119,8 @@ def monthly_traffic(sessions: DataFrame) -> DataFrame:
     user = kind == "u"
     session = kind == "s"
     counts = per_key.groupBy("month").agg(
-        F.to_date(F.min(F.when(day, F.col("key")))).alias("observed_start_date"),
-        F.to_date(F.max(F.when(day, F.col("key")))).alias("observed_end_date"),
+        F.date_from_unix_date(F.min(F.when(day, F.col("key").cast("int")))).alias("observed_start_date"),
+        F.date_from_unix_date(F.max(F.when(day, F.col("key").cast("int")))).alias("observed_end_date"),
         F.count_if(day).alias("observed_event_days"),
         F.coalesce(F.sum(F.when(day, F.col("rows"))), F.lit(0)).cast("bigint").alias("events"),
         F.count_if(user).alias("total_users"),
@@ -155,8 +163,7 @@ def kept_commerce(sessions: DataFrame) -> DataFrame:
     of its kept row.
     """
     rows = (sessions.where(F.col("event_name").isin("purchase", "refund"))
-            .withColumn("_transaction_id", clean_id(F.col("ecommerce.transaction_id")))
-            .withColumn("_currency", param_text("currency")))
+            .withColumn("_transaction_id", clean_id(F.col("ecommerce.transaction_id"))))
     user = F.coalesce(F.col("analytics_user_key"), F.lit(UNKNOWN_KEY))
     keyed = rows.select("*", *group_columns(user, F.col("_transaction_id")))
     return keep_survivors(keyed)
@@ -300,3 +307,37 @@ def monthly_metrics_from_events(events: DataFrame) -> DataFrame:
     facts = monthly_facts(monthly_traffic(sessions), monthly_commerce(kept),
                           repeat_purchasers(kept), new_purchasers(kept))
     return monthly_metrics(facts)
+
+
+APPROX_RELATIVE_ERROR = 0.01
+
+
+def approx_monthly_traffic(sessions: DataFrame, rsd: float = APPROX_RELATIVE_ERROR) -> DataFrame:
+    """Monthly distinct counts from HyperLogLog++ sketches, one pass, no
+    per-key shuffle; events and observed days stay exact."""
+    name = F.col("event_name")
+    user, session = F.col("analytics_user_key"), F.col("session_key")
+
+    def approx(c: Column) -> Column:
+        return F.approx_count_distinct(c, rsd)
+
+    days = sessions.groupBy("month", "event_day").agg(F.count(F.lit(1)).alias("_n"))
+    exact = days.groupBy("month").agg(F.sum("_n").cast("bigint").alias("events"),
+                                      F.count(F.lit(1)).alias("observed_event_days"))
+    sketches = sessions.groupBy("month").agg(
+        approx(user).alias("total_users"),
+        approx(F.when(F.col("active_event"), user)).alias("active_users"),
+        approx(F.col("user_id")).alias("identified_users"),
+        approx(F.when(name.isin("first_visit", "first_open"), user)).alias("new_users"),
+        approx(session).alias("sessions"),
+        approx(F.when(F.col("session_engaged"), session)).alias("engaged_sessions"),
+        approx(F.when(name == "view_item", user)).alias("view_item_users"),
+        approx(F.when(name == "purchase", user)).alias("purchase_users"),
+        approx(F.when(name == "view_item", session)).alias("view_item_sessions"),
+        approx(F.when(name == "purchase", session)).alias("purchase_sessions"),
+    )
+    return (exact.join(sketches, "month")
+            .select("month", "events", "observed_event_days", "total_users", "active_users",
+                    "identified_users", "new_users", "sessions", "engaged_sessions",
+                    "view_item_users", "purchase_users", "view_item_sessions", "purchase_sessions")
+            .orderBy("month"))

@@ -53,6 +53,18 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "monthly_metric_changes": ("metric_long",),
     "reporting_month": ("monthly_traffic",),
     "monthly_series": ("monthly_metrics", "report_basis"),
+    "param_lookup": (),
+    "commerce_groups": (),
+    "transaction_dedup": ("commerce_groups",),
+    "identity_split_transactions": ("transaction_base",),
+    "cross_month_duplicates": ("session_frame",),
+    "refund_only_users": ("transaction_base",),
+    "currency_breakdown": ("transaction_base",),
+    "revenue_anomalies": ("transaction_base",),
+    "late_arrivals": (),
+    "exact_duplicate_rows": (),
+    "source_manifest": (),
+    "export_day_coverage": (),
 }
 
 
@@ -82,5 +94,5 @@ def reference_sql(name: str) -> str:
 def reference_queries() -> dict[str, str]:
     """Reference SQL of every query that has a file here."""
     internal = {"table_basis", "report_basis", "ranked_customers", "session_frame",
-                "kept_commerce", "monthly_facts"}
+                "kept_commerce", "monthly_facts", "commerce_groups"}
     return {name: reference_sql(name) for name in SQL_INPUTS if name not in internal}
