@@ -16,16 +16,10 @@ _MONEY = ("gross_revenue_local", "refund_revenue_local", "net_revenue_local",
           "gross_revenue_usd", "refund_revenue_usd", "net_revenue_usd")
 
 
-def customer_summary(transactions: DataFrame) -> DataFrame:
-    """One row per ``user_id`` with at least one purchase.
-
-    One shuffle on ``user_id`` with partial aggregation, so a user holding a
-    large share of rows is combined map-side first.  The analysis end date is
-    a one-row global maximum joined by broadcast.
-    """
+def customer_sums(transactions: DataFrame) -> DataFrame:
+    """Per-user dates, counts and sums over the commerce base (purchasers only)."""
     purchase = F.col("event_name") == "purchase"
-    end = transactions.agg(F.max("event_date").alias("analysis_end_date"))
-    per_user = (
+    return (
         transactions.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
@@ -37,7 +31,11 @@ def customer_summary(transactions: DataFrame) -> DataFrame:
         )
         .where(F.col("order_count") > 0)
     )
-    joined = per_user.crossJoin(F.broadcast(end))
+
+
+def finish_customer_summary(sums: DataFrame, end: DataFrame) -> DataFrame:
+    """Add recency and order values, measured to the one-row analysis end date."""
+    joined = sums.crossJoin(F.broadcast(end))
     return joined.select(
         "user_id", "first_purchase_date", "last_purchase_date",
         F.trunc("first_purchase_date", "MM").alias("first_purchase_month"),
@@ -55,6 +53,18 @@ def customer_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def customer_summary(transactions: DataFrame) -> DataFrame:
+    """One row per ``user_id`` with at least one purchase.
+
+    One shuffle on ``user_id`` with partial aggregation, so a user holding a
+    large share of rows is combined map-side first.  The analysis end date
+    (latest commerce event of anyone) is a one-row global maximum joined by
+    broadcast.
+    """
+    end = transactions.agg(F.max("event_date").alias("analysis_end_date"))
+    return finish_customer_summary(customer_sums(transactions), end)
+
+
 def _summary_totals(customers: DataFrame) -> list:
     return [
         F.count(F.lit(1)).alias("customers"),

@@ -108,12 +108,24 @@ def month_calendar_columns() -> list[Column]:
     ]
 
 
-def monthly_traffic(sessions: DataFrame) -> DataFrame:
-    """Traffic and funnel counts per month, distinct counts in two levels."""
-    per_key = (_key_facts(sessions)
-               .groupBy("month", F.col("fact.kind").alias("kind"), F.col("fact.key").alias("key"))
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    *[F.bool_or(F.col(f"fact.f{i}")).alias(f"f{i}") for i in range(6)]))
+def key_facts(sessions: DataFrame) -> DataFrame:
+    """First level: one row per (month, kind, key) with its row count and
+    condition flags ORed.  Kinds: d = day, u = analytics user, s = session,
+    i = user id."""
+    return merge_key_facts(_key_facts(sessions).select(
+        "month", F.col("fact.kind").alias("kind"), F.col("fact.key").alias("key"),
+        F.lit(1).cast("bigint").alias("rows"), *[F.col(f"fact.f{i}").alias(f"f{i}") for i in range(6)]))
+
+
+def merge_key_facts(facts: DataFrame) -> DataFrame:
+    """Combine key facts of the same (month, kind, key)."""
+    return facts.groupBy("month", "kind", "key").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        *[F.bool_or(F.col(f"f{i}")).alias(f"f{i}") for i in range(6)])
+
+
+def traffic_from_key_facts(per_key: DataFrame) -> DataFrame:
+    """Second level: count keys per month."""
     kind = F.col("kind")
     day = kind == "d"
     user = kind == "u"
@@ -138,6 +150,11 @@ def monthly_traffic(sessions: DataFrame) -> DataFrame:
     return counts.select("*", complete).select(*TRAFFIC_COLUMNS)
 
 
+def monthly_traffic(sessions: DataFrame) -> DataFrame:
+    """Traffic and funnel counts per month, distinct counts in two levels."""
+    return traffic_from_key_facts(key_facts(sessions))
+
+
 def month_completeness(sessions: DataFrame) -> DataFrame:
     """Observed days per month and whether every calendar day has an event."""
     days = sessions.groupBy("month", "event_day").agg(F.count(F.lit(1)).alias("_n"))

@@ -37,42 +37,70 @@ def build_commerce_state(spark: SparkSession, events: DataFrame, state_path: str
     keyed.select("source_table").distinct().write.mode("error").parquet(log_path)
 
 
-def merge_shards(spark: SparkSession, new_events: DataFrame, state_path: str, log_path: str) -> DataFrame:
-    """Upsert the commerce rows of new daily shards into the survivor state.
+def merge_rows(spark: SparkSession, fresh: DataFrame, state_path: str) -> None:
+    """Upsert keyed commerce rows into the survivor state at ``state_path``.
 
-    Shards already listed in the merge log are skipped, so merging a shard
-    twice changes nothing.  Returns the merged shard names.
+    Only the groups the rows join are ranked again, and only the partitions
+    those groups occupied or now occupy are rewritten.  Applying the same
+    rows twice gives the same state, so a replayed batch is harmless.
     """
-    merged = spark.read.parquet(log_path)
-    fresh = _keyed(daily_rows(new_events)).join(merged, "source_table", "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    shards = fresh.select("source_table").distinct()
     if fresh.limit(1).count() == 0:
-        return shards
-    state = spark.read.parquet(state_path)
+        return
+    state = spark.read.schema(fresh.schema).parquet(state_path)
+    columns = state.columns
     touched = fresh.select("_key").distinct()
     old_touched = state.join(touched, "_key", "left_semi")
-    winners = keep_survivors(old_touched.unionByName(fresh.select(*state.columns)))
+    winners = keep_survivors(old_touched.unionByName(fresh.select(*columns))).select(*columns)
     dates = (old_touched.select(STATE_PARTITION).unionByName(winners.select(STATE_PARTITION)).distinct())
     kept_elsewhere = (state.join(dates, STATE_PARTITION, "left_semi").join(touched, "_key", "left_anti"))
-    rewritten = kept_elsewhere.unionByName(winners.select(*state.columns)).checkpoint(eager=True)
+    rewritten = kept_elsewhere.unionByName(winners).checkpoint(eager=True)
     emptied = dates.join(rewritten.select(STATE_PARTITION).distinct(), STATE_PARTITION, "left_anti")
     if emptied.limit(1).count() > 0:
         # A partition would lose all its rows, which a partition overwrite
         # cannot express: replace every partition instead.
-        whole = state.join(touched, "_key", "left_anti").unionByName(winners.select(*state.columns))
-        whole = whole.checkpoint(eager=True)
+        whole = state.join(touched, "_key", "left_anti").unionByName(winners).checkpoint(eager=True)
         whole.write.mode("overwrite").partitionBy(STATE_PARTITION).parquet(state_path)
     else:
         (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(STATE_PARTITION).parquet(state_path))
+
+
+def merge_shards(spark: SparkSession, new_events: DataFrame, state_path: str, log_path: str) -> DataFrame:
+    """Upsert the commerce rows of new daily shards into the survivor state.
+
+    Shards already listed in the merge log are skipped, so merging a shard
+    twice changes nothing.  Returns the merged shard names.
+    """
+    merged = spark.read.parquet(log_path)
+    fresh = _keyed(daily_rows(new_events)).join(merged, "source_table", "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    shards = fresh.select("source_table").distinct()
+    merge_rows(spark, fresh, state_path)
     shards.write.mode("append").parquet(log_path)
     return shards
 
 
+def empty_state(spark: SparkSession, events: DataFrame, state_path: str) -> None:
+    """Create an empty survivor state with the schema keyed rows have."""
+    _keyed(events).limit(0).write.mode("error").partitionBy(STATE_PARTITION).parquet(state_path)
+
+
+def keyed_rows(events: DataFrame) -> DataFrame:
+    """Daily commerce rows with group columns, key text and state partition."""
+    return _keyed(events)
+
+
+def state_schema(spark: SparkSession):
+    """Schema of the survivor state (keyed commerce rows)."""
+    from shopvalue.schema import EXPORT_EVENTS
+
+    return _keyed(spark.createDataFrame([], EXPORT_EVENTS)).schema
+
+
 def transaction_base_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The shaped commerce base over the survivor state."""
-    state = spark.read.parquet(state_path).drop(STATE_PARTITION, "_key")
+    state = spark.read.schema(state_schema(spark)).parquet(state_path).drop(STATE_PARTITION, "_key")
     return shape_transactions(state)
 
 
