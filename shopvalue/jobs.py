@@ -8,6 +8,7 @@ compose live in ``shopvalue.operators``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.operators import audits as au
@@ -52,7 +53,9 @@ def data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _base_and_quality(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    tx = transaction_base(spark, source_dir)
+    # The commerce base is a small slice of the export (purchases and refunds)
+    # read by several branches, so it is kept after its first computation.
+    tx = transaction_base(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return tx, qu.data_quality(tx)
 
 
@@ -175,7 +178,8 @@ def new_purchasers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
     sessions = _sessions(spark, source_dir)
-    kept = mo.kept_commerce(sessions)
+    # Deduplicated commerce rows feed three monthly facets.
+    kept = mo.kept_commerce(sessions).persist(StorageLevel.MEMORY_AND_DISK)
     return mo.monthly_facts(mo.monthly_traffic(sessions), mo.monthly_commerce(kept),
                             mo.repeat_purchasers(kept), mo.new_purchasers(kept))
 

@@ -40,7 +40,7 @@ def transaction_dedup(events: DataFrame) -> DataFrame:
         (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("removed_rows"),
         F.count_if(F.col("_rows") >= 2).alias("multi_row_groups"),
         F.sum("_no_id").cast("bigint").alias("rows_without_transaction_id"),
-    ).orderBy("event_name")
+    )
 
 
 def identity_split_transactions(transactions: DataFrame) -> DataFrame:
@@ -104,8 +104,7 @@ def currency_breakdown(transactions: DataFrame) -> DataFrame:
                 F.sum("gross_revenue_local").alias("gross_revenue_local"),
                 F.sum("gross_revenue_usd").alias("gross_revenue_usd"),
                 F.count_if(F.col("local_value_present")).alias("events_with_local_value"),
-                F.count_if(F.col("usd_value_present")).alias("events_with_usd_value"))
-            .orderBy(F.col("purchase_events").desc(), "currency"))
+                F.count_if(F.col("usd_value_present")).alias("events_with_usd_value")))
 
 
 def revenue_anomalies(transactions: DataFrame) -> DataFrame:
@@ -160,8 +159,7 @@ def export_day_coverage(events: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.coalesce(F.col("daily_shard_listed"), F.lit(False)).alias("daily_shard_listed"),
                     F.coalesce(F.col("shard_rows"), F.lit(0)).cast("bigint").alias("shard_rows"),
                     F.coalesce(F.col("event_rows"), F.lit(0)).cast("bigint").alias("event_rows"),
-                    F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"))
-            .orderBy("day"))
+                    F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows")))
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
@@ -180,7 +178,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("rows"),
         F.sum("_commerce").cast("bigint").alias("commerce_rows"),
         F.count(F.lit(1)).alias("distinct_event_days"),
-    ).orderBy("lag_days")
+    )
 
 
 def exact_duplicate_rows(events: DataFrame) -> DataFrame:
@@ -194,5 +192,5 @@ def exact_duplicate_rows(events: DataFrame) -> DataFrame:
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-    ).orderBy("source_table")
+    )
 

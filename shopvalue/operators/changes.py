@@ -84,7 +84,7 @@ def monthly_metric_changes(long: DataFrame) -> DataFrame:
         "previous_year_value", "previous_year_is_complete",
         mom_abs.alias("mom_absolute_change"), mom_pct.alias("mom_change_pct"),
         yoy_abs.alias("yoy_absolute_change"), yoy_pct.alias("yoy_change_pct"),
-    ).orderBy("month", "display_order")
+    )
 
 
 def reporting_month(traffic: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def monthly_series(monthly: DataFrame, quality: DataFrame) -> DataFrame:
         pick(b, "revenue_per_session_local", "revenue_per_session_usd").alias("revenue_per_session"),
         (F.col("purchase_session_rate") * 100).alias("purchase_session_rate_pct"),
         (F.col("repeat_purchaser_rate") * 100).alias("repeat_purchaser_rate_pct"),
-    ).orderBy("month")
+    )
 
 
 __all__ = ["metric_long", "monthly_metric_changes", "reporting_month", "monthly_series",

@@ -37,7 +37,7 @@ def cohort_summary(customers: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> Dat
         ratio("gross_revenue_usd", "orders").alias("average_order_value_usd"),
         ratio("refund_revenue_local", "gross_revenue_local").alias("refund_share_local"),
         ratio("refund_revenue_usd", "gross_revenue_usd").alias("refund_share_usd"),
-    ).orderBy("cohort_month")
+    )
 
 
 def cohort_series(cohorts: DataFrame, quality: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def cohort_series(cohorts: DataFrame, quality: DataFrame) -> DataFrame:
         "cohort_size",
         pick(b, "average_ltv_local", "average_ltv_usd").alias("average_ltv"),
         pick(b, "median_ltv_local", "median_ltv_usd").alias("median_ltv"),
-    ).orderBy("cohort_month"))
+    ))

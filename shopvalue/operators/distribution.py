@@ -80,7 +80,7 @@ def decile_summary(ranked: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("net_revenue_usd"), F.lit(0.0))).alias("positive_net_revenue_usd"),
         ratio(F.count_if(F.col("repeat_customer")), F.count(F.lit(1))).alias("repeat_customer_rate"),
     )
-    return _shares(grouped, "ltv_decile", True).orderBy("ltv_decile")
+    return _shares(grouped, "ltv_decile", True)
 
 
 def percentile_distribution(ranked: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def percentile_distribution(ranked: DataFrame) -> DataFrame:
         F.avg("net_revenue_local").alias("average_ltv_local"),
         F.avg("net_revenue_usd").alias("average_ltv_usd"),
     )
-    return _shares(grouped, "ltv_percentile", False).orderBy("ltv_percentile")
+    return _shares(grouped, "ltv_percentile", False)
 
 
 def top_customers(ranked: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
@@ -123,7 +123,7 @@ def concentration_curve(percentiles: DataFrame, quality: DataFrame) -> DataFrame
     ))
     origin = basis.select(F.lit(0).cast("bigint").alias("point"),
                           F.lit(0.0).alias("customer_share"), F.lit(0.0).alias("revenue_share"))
-    return origin.unionByName(points).orderBy("point")
+    return origin.unionByName(points)
 
 
 def decile_series(deciles: DataFrame, quality: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def decile_series(deciles: DataFrame, quality: DataFrame) -> DataFrame:
         zero_if_missing(pick(b, "positive_revenue_share_local", "positive_revenue_share_usd"))
          .alias("positive_revenue_share"),
         "repeat_customer_rate",
-    ).orderBy("ltv_decile"))
+    ))
 
 
 def approx_customer_quantiles(customers: DataFrame, quality: DataFrame,

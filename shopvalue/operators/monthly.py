@@ -315,7 +315,7 @@ MONTHLY_METRIC_COLUMNS = TRAFFIC_COLUMNS + (
 def monthly_metrics(facts: DataFrame) -> DataFrame:
     """The 65-column monthly KPI table: 33 counts and sums, 32 ratios."""
     return facts.select(*MONTHLY_METRIC_COLUMNS, *audience_rate_columns(),
-                        *commerce_rate_columns(), *revenue_rate_columns()).orderBy("month")
+                        *commerce_rate_columns(), *revenue_rate_columns())
 
 
 def monthly_metrics_from_events(events: DataFrame) -> DataFrame:
@@ -356,5 +356,4 @@ def approx_monthly_traffic(sessions: DataFrame, rsd: float = APPROX_RELATIVE_ERR
     return (exact.join(sketches, "month")
             .select("month", "events", "observed_event_days", "total_users", "active_users",
                     "identified_users", "new_users", "sessions", "engaged_sessions",
-                    "view_item_users", "purchase_users", "view_item_sessions", "purchase_sessions")
-            .orderBy("month"))
+                    "view_item_users", "purchase_users", "view_item_sessions", "purchase_sessions"))

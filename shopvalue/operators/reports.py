@@ -72,7 +72,7 @@ def report_changes(changes: DataFrame, chosen: DataFrame, quality: DataFrame) ->
         format_percent_change(F.col("mom_change_pct")).alias("mom_pct_display"),
         format_change(F.col("yoy_absolute_change"), unit, cur).alias("yoy_change_display"),
         format_percent_change(F.col("yoy_change_pct")).alias("yoy_pct_display"),
-    ).orderBy("display_order")
+    )
 
 
 CONCENTRATION_RATIO = 1.5
@@ -134,8 +134,7 @@ def insights(summary: DataFrame, quality: DataFrame, deciles: DataFrame) -> Data
                              F.format_number(coverage * 100, 1)),
              coverage < COVERAGE_WARNING),
     ]
-    return (row.select(F.inline(F.array(*items))).where(F.col("_show")).drop("_show")
-            .orderBy("display_order"))
+    return (row.select(F.inline(F.array(*items))).where(F.col("_show")).drop("_show"))
 
 
 def quality_report(quality: DataFrame) -> DataFrame:
@@ -167,4 +166,4 @@ def quality_report(quality: DataFrame) -> DataFrame:
         line(6, "transaction_id_coverage_rate", *rate("transaction_id_coverage_rate")),
         line(7, "revenue_coverage_rate", *rate("revenue_coverage_rate")),
     ]
-    return quality.select(F.inline(F.array(*lines))).orderBy("display_order")
+    return quality.select(F.inline(F.array(*lines)))

@@ -23,8 +23,7 @@ def source_manifest(catalog: DataFrame) -> DataFrame:
     return (catalog.where(name.startswith(SHARD_PREFIX))
             .select("table_name", "table_type", kind.alias("shard_kind"))
             .withColumn("shard_date", F.when(F.col("shard_kind") != "other", shard_date(name)))
-            .withColumn("included", F.col("shard_kind") == "daily")
-            .orderBy("table_name"))
+            .withColumn("included", F.col("shard_kind") == "daily"))
 
 
 def require_daily_shards(manifest: DataFrame) -> DataFrame:
