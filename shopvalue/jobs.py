@@ -109,6 +109,11 @@ def cohort_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return co.cohort_summary(customer_summary(spark, source_dir))
 
 
+def cohort_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohorts at equal age: active and returned customers, cumulative value."""
+    return co.cohort_retention_curve(transaction_base(spark, source_dir))
+
+
 def reporting_basis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Table and report money basis."""
     return qu.reporting_basis(data_quality(spark, source_dir))

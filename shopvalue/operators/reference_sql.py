@@ -31,6 +31,7 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "decile_summary": ("ranked_customers",),
     "percentile_distribution": ("ranked_customers",),
     "cohort_summary": ("customer_summary",),
+    "cohort_retention_curve": ("transaction_base",),
     "approx_customer_quantiles": ("customer_summary", "table_basis"),
     "concentration_curve": ("percentile_distribution", "report_basis"),
     "decile_series": ("decile_summary", "report_basis"),
