@@ -181,6 +181,12 @@ def new_purchasers(spark: SparkSession, source_dir: str) -> DataFrame:
     return mo.new_purchasers(mo.kept_commerce(_sessions(spark, source_dir)))
 
 
+def platform_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly traffic and commerce per platform."""
+    sessions = _sessions(spark, source_dir)
+    return mo.platform_breakdown(sessions, mo.kept_commerce(sessions))
+
+
 def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
     sessions = _sessions(spark, source_dir)
     # Deduplicated commerce rows feed three monthly facets.

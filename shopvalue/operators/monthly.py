@@ -11,7 +11,7 @@ distinct aggregates would plan (one copy of every event per aggregate).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopvalue.functions.numeric import ratio
@@ -357,3 +357,84 @@ def approx_monthly_traffic(sessions: DataFrame, rsd: float = APPROX_RELATIVE_ERR
             .select("month", "events", "observed_event_days", "total_users", "active_users",
                     "identified_users", "new_users", "sessions", "engaged_sessions",
                     "view_item_users", "purchase_users", "view_item_sessions", "purchase_sessions"))
+
+
+UNKNOWN_PLATFORM = "UNKNOWN"
+
+PLATFORM_COLUMNS = (
+    "month", "platform", "events", "users", "active_users", "sessions", "engaged_sessions",
+    "engagement_rate", "orders", "refund_events", "purchasers", "purchaser_rate",
+    "gross_revenue_local", "net_revenue_local", "gross_revenue_usd", "net_revenue_usd",
+    "event_share", "order_share", "net_revenue_share_local", "net_revenue_share_usd",
+)
+
+
+def platform_breakdown(sessions: DataFrame, kept: DataFrame) -> DataFrame:
+    """Traffic and deduplicated commerce per month and platform.
+
+    Users and sessions are distinct within a platform: someone using the web
+    and the app counts once on each.  Shares are of the month's totals over
+    all platforms.  Distinct counts use the same two levels as the monthly
+    traffic, with the platform added to the group.
+    """
+    platform = F.coalesce(F.col("platform"), F.lit(UNKNOWN_PLATFORM)).alias("platform")
+
+    def fact(kind: str, key: Column, flag: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"), flag.alias("flag"))
+
+    facts = F.array(
+        fact("d", F.unix_date(F.col("event_day")).cast("string"), F.lit(False)),
+        fact("u", F.col("analytics_user_key"), F.col("active_event")),
+        fact("s", F.col("session_key"), F.col("session_engaged")),
+    )
+    per_key = (sessions.select("month", platform, F.explode(facts).alias("f"))
+               .where(F.col("f.key").isNotNull())
+               .groupBy("month", "platform", F.col("f.kind").alias("kind"), F.col("f.key").alias("key"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("f.flag")).alias("flag")))
+    kind = F.col("kind")
+    traffic = per_key.groupBy("month", "platform").agg(
+        F.coalesce(F.sum(F.when(kind == "d", F.col("rows"))), F.lit(0)).cast("bigint").alias("events"),
+        F.count_if(kind == "u").alias("users"),
+        F.count_if((kind == "u") & F.col("flag")).alias("active_users"),
+        F.count_if(kind == "s").alias("sessions"),
+        F.count_if((kind == "s") & F.col("flag")).alias("engaged_sessions"),
+    )
+
+    purchase = F.col("event_name") == "purchase"
+    refund = F.col("event_name") == "refund"
+
+    def amount(cond: Column, field: str) -> Column:
+        return F.sum(F.when(cond, F.coalesce(F.col(f"ecommerce.{field}"), F.lit(0.0))).otherwise(F.lit(0.0)))
+
+    # Per buyer first, so buyer counts and sums come from one aggregation.
+    per_buyer = kept.groupBy("month", platform, "analytics_user_key").agg(
+        F.count_if(purchase).alias("orders"),
+        F.count_if(refund).alias("refund_events"),
+        amount(purchase, "purchase_revenue").alias("gross_revenue_local"),
+        amount(refund, "refund_value").alias("refund_revenue_local"),
+        amount(purchase, "purchase_revenue_in_usd").alias("gross_revenue_usd"),
+        amount(refund, "refund_value_in_usd").alias("refund_revenue_usd"),
+    )
+    commerce = per_buyer.groupBy("month", "platform").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("refund_events").cast("bigint").alias("refund_events"),
+        F.count_if(F.col("analytics_user_key").isNotNull() & (F.col("orders") > 0)).alias("purchasers"),
+        (F.sum("gross_revenue_local") - F.sum("refund_revenue_local")).alias("net_revenue_local"),
+        F.sum("gross_revenue_local").alias("gross_revenue_local"),
+        (F.sum("gross_revenue_usd") - F.sum("refund_revenue_usd")).alias("net_revenue_usd"),
+        F.sum("gross_revenue_usd").alias("gross_revenue_usd"),
+    )
+    joined = traffic.join(commerce, ["month", "platform"], "left").fillna(
+        {"orders": 0, "refund_events": 0, "purchasers": 0, "gross_revenue_local": 0.0,
+         "net_revenue_local": 0.0, "gross_revenue_usd": 0.0, "net_revenue_usd": 0.0})
+    # At most one row per month and platform.
+    in_month = Window.partitionBy("month")
+    return joined.select(
+        "*",
+        ratio("engaged_sessions", "sessions").alias("engagement_rate"),
+        ratio("purchasers", "active_users").alias("purchaser_rate"),
+        ratio("events", F.sum("events").over(in_month)).alias("event_share"),
+        ratio("orders", F.sum("orders").over(in_month)).alias("order_share"),
+        ratio("net_revenue_local", F.sum("net_revenue_local").over(in_month)).alias("net_revenue_share_local"),
+        ratio("net_revenue_usd", F.sum("net_revenue_usd").over(in_month)).alias("net_revenue_share_usd"),
+    ).select(*PLATFORM_COLUMNS)

@@ -44,6 +44,7 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "monthly_commerce": ("kept_commerce",),
     "repeat_purchasers": ("kept_commerce",),
     "new_purchasers": ("kept_commerce",),
+    "platform_breakdown": ("session_frame", "kept_commerce"),
     "monthly_facts": ("monthly_traffic", "monthly_commerce", "repeat_purchasers", "new_purchasers"),
     "monthly_audience_rates": ("monthly_traffic",),
     "monthly_commerce_rates": ("monthly_facts",),
