@@ -296,6 +296,12 @@ def cross_month_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return au.cross_month_duplicates(_sessions(spark, source_dir))
 
 
+def kiosk_device_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: traffic and orders from devices shared by several user ids."""
+    sessions = _sessions(spark, source_dir)
+    return au.kiosk_device_share(sessions, mo.kept_commerce(sessions))
+
+
 def refund_only_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identified users with refunds but no purchase."""
     return au.refund_only_users(transaction_base(spark, source_dir))

@@ -3,9 +3,10 @@ before they reach the value tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopvalue.functions.numeric import ratio
 from shopvalue.functions.params import int_or_text, param_value, text_of, wanted_params
 from shopvalue.operators.dedup import GROUP_COLUMNS
 from shopvalue.operators.transactions import COMMERCE_EVENTS, keyed_commerce_rows
@@ -194,3 +195,73 @@ def exact_duplicate_rows(events: DataFrame) -> DataFrame:
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
 
+
+
+SHARED_DEVICE_MIN_USERS = 2
+
+
+def kiosk_device_share(sessions: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per month: how much traffic and how many orders come from shared
+    devices, to judge how far device-based counts are skewed by them.
+
+    A device (``user_pseudo_id``) is shared when it carried at least two
+    distinct user ids anywhere in the history.  Events without a device
+    count in the totals and are never shared.  Orders are the deduplicated
+    purchases of the monthly tables, on the device of the kept row.
+
+    One lineage per source: events become (device, month, kind, key) facts,
+    with user ids kept across months, grouped once; the per-device rows
+    (a few per device and month) then get the device's id count from a
+    window over the device.  A device holding a third of all events is
+    spread over many tasks until it is one row per month.
+    """
+    device = F.col("user_pseudo_id").alias("device")
+    no_month = F.lit(None).cast("date")
+
+    def fact(month: Column, kind: str, key: Column) -> Column:
+        return F.struct(month.alias("month"), F.lit(kind).alias("kind"), key.alias("key"))
+
+    facts = F.array(
+        fact(F.col("month"), "e", F.lit("")),
+        fact(F.col("month"), "s", F.col("session_key")),
+        fact(no_month, "i", F.col("user_id")),
+    )
+    per_key = (sessions.select(device, F.explode(facts).alias("f"))
+               .where(F.col("f.key").isNotNull())
+               .groupBy("device", F.col("f.month").alias("month"), F.col("f.kind").alias("kind"),
+                        F.col("f.key").alias("key"))
+               .agg(F.count(F.lit(1)).alias("rows")))
+    kind = F.col("kind")
+    traffic = per_key.groupBy("device", "month").agg(
+        F.coalesce(F.sum(F.when(kind == "e", F.col("rows"))), F.lit(0)).cast("bigint").alias("events"),
+        F.count_if(kind == "s").alias("sessions"),
+        F.count_if(kind == "i").alias("user_ids"),
+        F.lit(0).cast("bigint").alias("orders"),
+    )
+    orders = (kept.where(F.col("event_name") == "purchase")
+              .groupBy(device, "month").agg(F.count(F.lit(1)).alias("orders"))
+              .select("device", "month", F.lit(0).cast("bigint").alias("events"),
+                      F.lit(0).cast("bigint").alias("sessions"), F.lit(0).cast("bigint").alias("user_ids"),
+                      "orders"))
+    per_device = traffic.unionByName(orders).groupBy("device", "month").agg(
+        *[F.sum(c).alias(c) for c in ("events", "sessions", "user_ids", "orders")])
+    flagged = (per_device
+               .withColumn("_shared", F.col("device").isNotNull()
+                           & (F.max("user_ids").over(Window.partitionBy("device")) >= SHARED_DEVICE_MIN_USERS))
+               .where(F.col("month").isNotNull()))
+    shared = F.col("_shared")
+    active = (F.col("events") > 0) | (F.col("orders") > 0)
+    per_month = flagged.groupBy("month").agg(
+        F.count_if(F.col("device").isNotNull() & active).alias("devices"),
+        F.count_if(shared & active).alias("shared_devices"),
+        *[x for c in ("events", "sessions", "orders") for x in (
+            F.sum(c).cast("bigint").alias(c),
+            F.coalesce(F.sum(F.when(shared, F.col(c))), F.lit(0)).cast("bigint").alias(f"shared_device_{c}"))],
+    )
+    return per_month.select(
+        "month", "devices", "shared_devices",
+        ratio("shared_devices", "devices").alias("shared_device_rate"),
+        "events", "shared_device_events", ratio("shared_device_events", "events").alias("event_share"),
+        "sessions", "shared_device_sessions", ratio("shared_device_sessions", "sessions").alias("session_share"),
+        "orders", "shared_device_orders", ratio("shared_device_orders", "orders").alias("order_share"),
+    )
