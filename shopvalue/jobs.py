@@ -114,6 +114,12 @@ def cohort_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return co.cohort_retention_curve(transaction_base(spark, source_dir))
 
 
+def cohort_ltv_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort rows with value per customer and return rate at fixed ages."""
+    tx, quality = _base_and_quality(spark, source_dir)
+    return co.cohort_ltv_matrix(co.cohort_retention_curve(tx), quality)
+
+
 def reporting_basis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Table and report money basis."""
     return qu.reporting_basis(data_quality(spark, source_dir))

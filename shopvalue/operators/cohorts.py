@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopvalue.functions.numeric import ratio
-from shopvalue.operators.quality import pick, report_basis
+from shopvalue.operators.quality import pick, report_basis, table_basis
 
 MEDIAN_ACCURACY = 10000
 
@@ -149,3 +149,35 @@ def cohort_retention_curve(transactions: DataFrame) -> DataFrame:
         ratio("cumulative_net_revenue_usd", "cohort_customers").alias("cumulative_value_per_customer_usd"),
         (F.add_months("cohort_month", F.col("age")) == F.col("_latest")).alias("is_latest_month"),
     )
+
+
+# Months since the first purchase shown in the cohort matrix.
+MATRIX_AGES = (0, 1, 2, 3, 6, 12)
+
+
+def cohort_ltv_matrix(curve: DataFrame, quality: DataFrame) -> DataFrame:
+    """One row per cohort: cumulative value per customer and return rate at
+    fixed ages, on the table's money basis.
+
+    A value is shown only when the calendar month at that age has fully
+    passed (it is before the latest month of the base), so every number in
+    a column covers the same length of customer life.  Built from the
+    curve by conditional aggregation over at most one row per cohort and
+    month, with the one-row basis broadcast.
+    """
+    basis = table_basis(quality)
+    b = F.col("metric_basis")
+    age = F.col("months_since_first_purchase")
+    observed = ~F.col("is_latest_month")
+    valued = curve.crossJoin(F.broadcast(basis)).withColumn(
+        "_value", pick(b, "cumulative_value_per_customer_local", "cumulative_value_per_customer_usd"))
+    grouped = valued.groupBy("cohort_month", "cohort_customers", "metric_basis", "currency").agg(
+        F.max(F.when(observed, age)).alias("observed_months"),
+        *[F.max(F.when((age == a) & observed, F.col("_value"))).alias(f"ltv_m{a}") for a in MATRIX_AGES],
+        *[F.max(F.when((age == a) & observed, F.col("return_rate"))).alias(f"return_rate_m{a}")
+          for a in MATRIX_AGES if a > 0],
+    )
+    return grouped.select(
+        "cohort_month", "cohort_customers", "metric_basis", "currency",
+        F.col("observed_months").cast("int").alias("observed_months"),
+        *[f"ltv_m{a}" for a in MATRIX_AGES], *[f"return_rate_m{a}" for a in MATRIX_AGES if a > 0])

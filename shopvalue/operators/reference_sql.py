@@ -32,6 +32,7 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "percentile_distribution": ("ranked_customers",),
     "cohort_summary": ("customer_summary",),
     "cohort_retention_curve": ("transaction_base",),
+    "cohort_ltv_matrix": ("cohort_retention_curve", "table_basis"),
     "approx_customer_quantiles": ("customer_summary", "table_basis"),
     "concentration_curve": ("percentile_distribution", "report_basis"),
     "decile_series": ("decile_summary", "report_basis"),

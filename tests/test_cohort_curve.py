@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shopvalue.operators import cohorts as co
+from shopvalue.operators import quality as qu
 from shopvalue.operators import customers as cu
 from shopvalue.operators.transactions import transaction_base
 
@@ -67,3 +68,22 @@ def test_last_age_carries_the_cohort_value(spark):
         assert row.cohort_customers == cohorts[month].cohort_size
         assert row.cumulative_net_revenue_local == cohorts[month].net_revenue_local
         assert row.cumulative_net_revenue_usd == cohorts[month].net_revenue_usd
+
+
+def test_matrix_shows_only_fully_observed_ages(spark):
+    rows = [
+        event("purchase", "20240105", user_id="a", pseudo="d1", tid="t1", revenue=10.0, revenue_usd=11.0),
+        event("purchase", "20240210", user_id="a", pseudo="d1", tid="t2", revenue=4.0, revenue_usd=5.0),
+        event("purchase", "20240115", user_id="b", pseudo="d2", tid="t3", revenue=6.0, revenue_usd=7.0),
+        event("purchase", "20240402", user_id="c", pseudo="d3", tid="t4", revenue=1.0, revenue_usd=1.0),
+    ]
+    base = transaction_base(frame(spark, rows))
+    matrix = {str(r.cohort_month): r for r in
+              co.cohort_ltv_matrix(co.cohort_retention_curve(base), qu.data_quality(base)).collect()}
+    jan, apr = matrix["2024-01-01"], matrix["2024-04-01"]
+    assert jan.metric_basis == "local" and jan.currency == "EUR"
+    # April is the latest month: January is observed to age 2, April not at all.
+    assert jan.observed_months == 2 and apr.observed_months is None
+    assert (jan.ltv_m0, jan.ltv_m1, jan.ltv_m2, jan.ltv_m3) == (8.0, 10.0, 10.0, None)
+    assert (jan.return_rate_m1, jan.return_rate_m3) == (0.5, None)
+    assert apr.ltv_m0 is None and apr.cohort_customers == 1
