@@ -47,21 +47,27 @@ def transaction_base(spark: SparkSession, source_dir: str) -> DataFrame:
     return _transaction_base(events(spark, source_dir))
 
 
+def _kept_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    # The commerce base is a small slice of the export (purchases and refunds)
+    # read by several branches of one plan (counts and currencies, customer
+    # sums and the analysis end date), so it is kept after its first
+    # computation instead of scanning and deduplicating the export twice.
+    return transaction_base(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row coverage report of the commerce base."""
-    return qu.data_quality(transaction_base(spark, source_dir))
+    return qu.data_quality(_kept_base(spark, source_dir))
 
 
 def _base_and_quality(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    # The commerce base is a small slice of the export (purchases and refunds)
-    # read by several branches, so it is kept after its first computation.
-    tx = transaction_base(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    tx = _kept_base(spark, source_dir)
     return tx, qu.data_quality(tx)
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed value per identified customer."""
-    return cu.customer_summary(transaction_base(spark, source_dir))
+    return cu.customer_summary(_kept_base(spark, source_dir))
 
 
 def overall_summary(spark: SparkSession, source_dir: str) -> DataFrame:
