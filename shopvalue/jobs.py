@@ -178,9 +178,15 @@ def month_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     return mo.month_completeness(_sessions(spark, source_dir))
 
 
+def _kept_commerce(sessions: DataFrame) -> DataFrame:
+    # Deduplicated commerce rows feed both the sums and the buyer counts of a
+    # month, so they are kept after their first computation.
+    return mo.kept_commerce(sessions).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def monthly_commerce(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly deduplicated orders, buyers and revenue."""
-    return mo.monthly_commerce(mo.kept_commerce(_sessions(spark, source_dir)))
+    return mo.monthly_commerce(_kept_commerce(_sessions(spark, source_dir)))
 
 
 def repeat_purchasers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,8 +207,7 @@ def platform_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
     sessions = _sessions(spark, source_dir)
-    # Deduplicated commerce rows feed three monthly facets.
-    kept = mo.kept_commerce(sessions).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = _kept_commerce(sessions)
     return mo.monthly_facts(mo.monthly_traffic(sessions), mo.monthly_commerce(kept),
                             mo.repeat_purchasers(kept), mo.new_purchasers(kept))
 
