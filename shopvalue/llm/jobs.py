@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopvalue.llm import decontamination, mixing, secret_scan, token_counts, url_filter
+from shopvalue.llm import (decontamination, mixing, repeated_passages, secret_scan, token_counts,
+                            url_filter)
 
 #: Rules of the page filter: host, path, verdict.
 PAGE_RULES = [
@@ -55,3 +56,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document, so that evaluations stay fair."""
     return decontamination.benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop(
         "item_ids", "hit_spans")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once passages of earlier ones are cut."""
+    return repeated_passages.remove_repeats(_table(spark, folder, "documents")).drop("kept")
