@@ -5,11 +5,14 @@ start a repeated passage are sorted in buckets, one at a time, by document
 within each bucket; a suffix repeats if its first 50 bytes have been seen in
 the bucket from a smaller document.
 
-Buckets come from a cover sample of the texts.  Of all 18-byte strings inside
+Buckets come from a cover sample of the texts.  Of all 16-byte strings inside
 a 50-byte passage, the one with the smallest hash is its mark.  Equal passages
 have equal marks wherever they stand, and neighbouring passages mostly share
-theirs, so one mark stands for about 17 suffixes.  A first pass finds the
+theirs, so one mark stands for about 18 suffixes.  A first pass finds the
 marks that occur in two documents; only suffixes under those marks are sorted.
+
+Documents that copy an earlier one in full lose everything and are left out of
+the search: the first of them has all their passages.
 """
 
 from __future__ import annotations
@@ -28,14 +31,17 @@ from shopvalue.llm.bloom import build_filter
 from shopvalue.llm.words import mix, small_slices, text_bytes
 
 PASSAGE_BYTES = 50
-MARK_BYTES = 18
+MARK_BYTES = 16
 #: Suffixes that share a mark are sent on in strips of at most so many.
 STRIP = 64
 PIECE = 1 << 20
+NO_ID = 2**63 - 1
+LOW = 2**32 - 1
+#: Full copies that a task can recognise on sight; any others are searched like all documents.
+MAX_COPIES = 8_000_000
 
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 _FACTOR = 0x9E3779B97F4A7C15
-_LAST = np.uint64(2**64 - 1)
 
 RESULT_SCHEMA = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
@@ -56,6 +62,11 @@ def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix(out) if size else np.empty(0, np.uint64)
 
 
+def pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Two numbers below 2**31 and 2**32 as one, which halves what is shuffled for them."""
+    return high << 32 | low
+
+
 class Strips(NamedTuple):
     """Neighbouring suffixes with the same mark: row, first byte in the data, number of suffixes."""
 
@@ -91,7 +102,7 @@ def _strips_of(data: np.ndarray, at: np.ndarray) -> Strips:
     if (pieces > 1).any():
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts, counts = np.repeat(starts, pieces) + nth * STRIP, np.minimum(np.repeat(counts, pieces) - nth * STRIP, STRIP)
-    return Strips(smallest[starts], np.searchsorted(at, starts, side="right") - 1, starts, counts)
+    return Strips(mix(smallest[starts]), np.searchsorted(at, starts, side="right") - 1, starts, counts)
 
 
 def strips(data: np.ndarray, at: np.ndarray) -> Iterator[Strips]:
@@ -106,13 +117,50 @@ def strips(data: np.ndarray, at: np.ndarray) -> Iterator[Strips]:
 
 def _ordered(documents: DataFrame) -> DataFrame:
     """Rows without an id come after all others."""
-    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text")
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
 
 
-def _marks(batches):
-    """Each mark once for each document and piece."""
+def _row_keys(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A checksum of each text, and a key of each row made of it and the id."""
+    data, at = text_bytes(part.column(1))
+    sums = np.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1], at[1:])], dtype=np.int64)
+    return sums, _keys(part.column(0).to_numpy(), sums)
+
+
+def _keys(ids: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    return mix(mix(ids.view(np.uint64)) + sums.view(np.uint64))
+
+
+def _key_column(batches):
+    for batch in batches:
+        keys = _keys(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
+
+
+def full_copies(texts: DataFrame) -> np.ndarray:
+    """Sorted keys of the rows whose whole text an earlier document has."""
+    plain = F.coalesce("text", F.lit(""))
+    sums = texts.select("doc_id", F.crc32(plain.cast("binary")).alias("crc"), F.xxhash64(plain).alias("hash"),
+                        F.octet_length(plain).alias("size")).filter(F.col("size") >= PASSAGE_BYTES).checkpoint()
+    same = ["crc", "hash", "size"]
+    first = sums.groupBy(same).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    later = sums.join(first, same).filter("doc_id > low").select("doc_id", "crc").limit(MAX_COPIES)
+    return np.unique(later.mapInArrow(_key_column, "key long").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+
+
+def _originals(batches, copies) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows that are no full copies, with their checksums."""
     for batch in batches:
         for part in small_slices(batch, 1):
+            sums, keys = _row_keys(part)
+            own = ~np.isin(keys, copies.value)
+            yield part.filter(pa.array(own)), sums[own]
+
+
+def _marks(copies):
+    """Each mark once for each document and piece."""
+    def scan(batches):
+        for part, _ in _originals(batches, copies):
             ids = part.column(0).to_numpy()
             for found in strips(*text_bytes(part.column(1))):
                 order = np.lexsort((found.marks, found.rows))
@@ -121,24 +169,23 @@ def _marks(batches):
                 new[1:] = (marks[1:] != marks[:-1]) | (rows[1:] != rows[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(marks[new].view(np.int64)), pa.array(ids[rows[new]])],
                                                  names=["mark", "doc_id"])
+    return scan
 
 
-def _suffixes(shared):
+def _suffixes(copies, shared):
     """Strips under shared marks, each with the bytes of its passages."""
     def scan(batches):
-        for batch in batches:
-            for part in small_slices(batch, 1):
-                ids = part.column(0).to_numpy()
-                data, at = text_bytes(part.column(1))
-                sums = np.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1], at[1:])], dtype=np.int64)
-                for found in strips(data, at):
-                    near = shared.value.contains(found.marks)
-                    marks, rows, starts, counts = (x[near] for x in found)
-                    texts = [data[a:a + n + PASSAGE_BYTES - 1].tobytes() for a, n in zip(starts.tolist(), counts.tolist())]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(marks.view(np.int64)), pa.array(ids[rows]), pa.array(sums[rows]),
-                        pa.array(starts - at[rows]), pa.array(texts, pa.binary()),
-                    ], names=["mark", "doc_id", "crc", "start", "bytes"])
+        for part, sums in _originals(batches, copies):
+            ids = part.column(0).to_numpy()
+            data, at = text_bytes(part.column(1))
+            for found in strips(data, at):
+                near = shared.value.contains(found.marks)
+                marks, rows, starts, counts = (x[near] for x in found)
+                texts = [data[a:a + n + PASSAGE_BYTES - 1].tobytes() for a, n in zip(starts.tolist(), counts.tolist())]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(marks.view(np.int64)), pa.array(ids[rows]),
+                    pa.array(pair(starts - at[rows], sums[rows])), pa.array(texts, pa.binary()),
+                ], names=["mark", "doc_id", "start_crc", "bytes"])
     return scan
 
 
@@ -152,10 +199,9 @@ def _repeats(batches):
     for batch in batches:
         if not len(batch):
             continue
-        marks, ids, sums, starts = (batch.column(k).to_numpy() for k in range(4))
-        offsets = np.frombuffer(batch.column(4).buffers()[1], np.int32)[batch.column(4).offset:][:len(batch) + 1].astype(np.int64)
-        data = np.frombuffer(batch.column(4).buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-        offsets = offsets - offsets[0]
+        marks, ids, start_crc = (batch.column(k).to_numpy() for k in range(3))
+        starts, sums = start_crc >> 32, start_crc & LOW
+        data, offsets = text_bytes(batch.column(3))
         counts = np.diff(offsets) - PASSAGE_BYTES + 1
         rows = np.repeat(np.arange(len(batch)), counts)
         nth = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -178,15 +224,15 @@ def _repeats(batches):
         runs = cuts[repeated[cuts]]
         ends = np.append(cuts, len(rows))[np.searchsorted(cuts, runs, side="right")]
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids[rows[runs]]), pa.array(sums[rows[runs]]), pa.array(starts[rows[runs]] + nth[runs]),
-            pa.array(starts[rows[runs]] + nth[runs] + (ends - runs) + PASSAGE_BYTES - 1),
-        ], names=["doc_id", "crc", "start", "end"])
+            pa.array(ids[rows[runs]]), pa.array(sums[rows[runs]]),
+            pa.array(pair(starts[rows[runs]] + nth[runs], starts[rows[runs]] + nth[runs] + (ends - runs) + PASSAGE_BYTES - 1)),
+        ], names=["doc_id", "crc", "span"])
 
 
-def _without(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
+def _without(text: bytes, spans: list[int]) -> tuple[bytes, int]:
     """The text without the spans, and the number of separate runs removed."""
     kept, done, runs = [], -1, 0
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
+    for start, end in ((s >> 32, s & LOW) for s in sorted(spans)):
         if start > done:
             kept.append(text[max(done, 0):start])
             runs += 1
@@ -194,29 +240,48 @@ def _without(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
     return b"".join(kept) + text[max(done, 0):], runs
 
 
-def _cut(skip=None):
-    """Result rows; with ``skip``, only those of documents that the filter rules out."""
+def _result(ids: list[int], texts: list[str | None], spans: list[list[int]]) -> pa.RecordBatch:
+    rows = []
+    for doc_id, text, own in zip(ids, texts, spans):
+        data = (text or "").encode()
+        kept, runs = _without(data, own)
+        rows.append((None if doc_id == NO_ID else doc_id, len(data), len(data) - len(kept), runs,
+                     hashlib.sha256(kept).hexdigest(), kept))
+    columns = zip(*rows) if rows else [[]] * 6
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.string(), pa.binary()])],
+        names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+
+def _settled(copies, changed):
+    """Results of rows that need no search result: full copies, and rows without repeats."""
     def cut(batches):
         for batch in batches:
             for part in small_slices(batch, 1):
-                rows = []
-                spans = part.column(2).to_pylist() if part.num_columns > 2 else [None] * len(part)
-                for doc_id, text, own in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), spans):
-                    data = (text or "").encode()
-                    kept, runs = _without(data, own or [])
-                    rows.append((None if doc_id == 2**63 - 1 else doc_id, len(data), len(data) - len(kept), runs,
-                                 hashlib.sha256(kept).hexdigest(), kept))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.string(), pa.binary()])],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    def affected(part, wanted):
-        keys = mix(part.column(0).to_numpy().astype(np.int64).view(np.uint64))
-        return part.filter(pa.array(skip.value.contains(keys) == wanted))
-
-    if skip is None:
-        return cut, None
-    return (lambda batches: cut(affected(b, False) for b in batches)), (lambda batches: (affected(b, True) for b in batches))
+                _, keys = _row_keys(part)
+                copied = np.isin(keys, copies.value)
+                done = copied | ~changed.value.contains(keys)
+                part = part.filter(pa.array(done))
+                texts = part.column(1).to_pylist()
+                whole = [[len(t.encode())] if c else [] for t, c in zip(texts, copied[done])]
+                yield _result(part.column(0).to_pylist(), texts, whole)
+    return cut
+
+
+def _unsettled(copies, changed):
+    def keep(batches):
+        for batch in batches:
+            for part in small_slices(batch, 1):
+                _, keys = _row_keys(part)
+                yield part.filter(pa.array(~np.isin(keys, copies.value) & changed.value.contains(keys)))
+    return keep
+
+
+def _cut(batches):
+    for batch in batches:
+        for part in small_slices(batch, 1):
+            ids, texts, spans = (part.column(k).to_pylist() for k in range(3))
+            yield _result(ids, texts, [own or [] for own in spans])
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -229,30 +294,23 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts are empty; rows with equal ids are not earlier than each other; rows
     without an id are later than all others and equal among themselves.
     """
-    spark = documents.sparkSession
+    share = documents.sparkSession.sparkContext.broadcast
     texts = _ordered(documents)
+    copies = share(full_copies(texts))
     shared = (
-        texts.mapInArrow(_marks, "mark long, doc_id long")
+        texts.mapInArrow(_marks(copies), "mark long, doc_id long")
         .groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .filter("low < high").select("mark").checkpoint()
     )
-    marks = spark.sparkContext.broadcast(build_filter(shared, shared.count()))
+    marks = share(build_filter(shared, shared.count()))
     spans = (
-        texts.mapInArrow(_suffixes(marks), "mark long, doc_id long, crc long, start long, bytes binary")
+        texts.mapInArrow(_suffixes(copies, marks), "mark long, doc_id long, start_crc long, bytes binary")
         .repartition("mark").sortWithinPartitions("mark", "doc_id")
-        .mapInArrow(_repeats, "doc_id long, crc long, start long, end long")
-        .groupBy("doc_id", "crc").agg(F.collect_set(F.struct("start", "end")).alias("spans")).checkpoint()
+        .mapInArrow(_repeats, "doc_id long, crc long, span long")
+        .groupBy("doc_id", "crc").agg(F.collect_set("span").alias("spans")).checkpoint()
     )
-    keys = spans.select("doc_id").mapInArrow(_spread, "key long")
-    changed = spark.sparkContext.broadcast(build_filter(keys, spans.count()))
-    whole, rest = _cut(changed)
-    cut, _ = _cut()
-    pending = texts.mapInArrow(rest, texts.schema).withColumn("crc", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
-    joined = pending.join(spans, ["doc_id", "crc"], "left").select("doc_id", "text", "spans")
-    return texts.mapInArrow(whole, RESULT_SCHEMA).unionByName(joined.mapInArrow(cut, RESULT_SCHEMA))
-
-
-def _spread(batches):
-    for batch in batches:
-        keys = mix(batch.column(0).to_numpy().astype(np.int64).view(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
+    changed = share(build_filter(spans.select("doc_id", "crc").mapInArrow(_key_column, "key long"), spans.count()))
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    joined = texts.mapInArrow(_unsettled(copies, changed), texts.schema).withColumn("crc", crc).join(
+        spans, ["doc_id", "crc"], "left").select("doc_id", "text", "spans")
+    return texts.mapInArrow(_settled(copies, changed), RESULT_SCHEMA).unionByName(joined.mapInArrow(_cut, RESULT_SCHEMA))

@@ -64,7 +64,7 @@ class Words(NamedTuple):
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the offset of each row; null is empty."""
+    """The bytes of a string or binary column and the offset of each row; null is empty."""
     if len(column) == 0:
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     if column.null_count:
