@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.llm import (decontamination, mixing, repeated_passages, secret_scan, token_counts,
-                            url_filter)
+                            toxicity, url_filter)
 
 #: Rules of the page filter: host, path, verdict.
 PAGE_RULES = [
@@ -61,3 +61,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document once passages of earlier ones are cut."""
     return repeated_passages.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """A model learned from the labels in the folder, without the held-out ones."""
+    labels = _table(spark, folder, "labels")
+    return toxicity.fit_toxicity(documents, labels.filter(~toxicity.held_out(labels["doc_id"])))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    documents = _table(spark, folder, "documents")
+    return toxicity.score_toxicity(documents, toxicity_model(spark, documents, folder))
