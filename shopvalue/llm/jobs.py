@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.llm import (decontamination, mixing, repeated_passages, secret_scan, token_counts,
-                            toxicity, url_filter)
+                            toxicity, url_filter, vector_duplicates)
 
 #: Rules of the page filter: host, path, verdict.
 PAGE_RULES = [
@@ -73,3 +73,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic."""
     documents = _table(spark, folder, "documents")
     return toxicity.score_toxicity(documents, toxicity_model(spark, documents, folder))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of nearly equal vectors with the same label, and the one of each to keep."""
+    return vector_duplicates.vector_duplicates(_table(spark, folder, "embeddings"))
