@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.llm import (decontamination, mixing, repeated_passages, secret_scan, token_counts,
-                            toxicity, url_filter, vector_duplicates)
+                            shingle_join, toxicity, url_filter, vector_duplicates)
 
 #: Rules of the page filter: host, path, verdict.
 PAGE_RULES = [
@@ -78,3 +78,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly equal vectors with the same label, and the one of each to keep."""
     return vector_duplicates.vector_duplicates(_table(spark, folder, "embeddings"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return shingle_join.shingle_groups(_table(spark, folder, "documents"), words=4, percent=85)
