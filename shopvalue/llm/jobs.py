@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopvalue.llm import (decontamination, mixing, repeated_passages, secret_scan, token_counts,
-                            shingle_join, toxicity, url_filter, vector_duplicates)
+from shopvalue.llm import (decontamination, language_model, mixing, repeated_passages, secret_scan, shingle_join,
+                            token_counts, toxicity, url_filter, vector_duplicates)
 
 #: Rules of the page filter: host, path, verdict.
 PAGE_RULES = [
@@ -83,3 +83,11 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return shingle_join.shingle_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a model learned from four fifths of them."""
+    documents = _table(spark, folder, "documents")
+    learned = language_model.training(documents["doc_id"])
+    scores = language_model.score_texts(documents, language_model.fit_language_model(documents.filter(learned)))
+    return scores.withColumn("held_out", ~language_model.training(scores["doc_id"]))
