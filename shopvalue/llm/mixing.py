@@ -116,3 +116,14 @@ def mix_sources(documents: DataFrame, share: float = 1.0, weights: tuple[int, ..
     return placed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * rounds + part).cast("long").alias("taken"),
         F.when(F.col("key").startswith("0"), F.substring("key", 2, 2**31 - 1)).alias("source"))
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents that the mix takes, all columns as they are, with the words to take as ``taken``.
+
+    Rows with equal ids and sizes share what the mix takes of them evenly.
+    """
+    quotas = mix_sources(documents).groupBy(F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size")).agg(
+        F.floor(F.avg("taken")).alias("taken")).filter("taken > 0")
+    same = documents["doc_id"].eqNullSafe(F.col("mixed_id")) & (word_count(documents["text"]) == F.col("mixed_size"))
+    return documents.join(quotas, same).select(*(documents[c] for c in documents.columns), "taken")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopvalue.llm import mixing
-from shopvalue.llm.mixing import apportion, mix_sources
+from shopvalue.llm.mixing import apportion, mix_sources, mixed_documents
 from tests.llm.texts import SCHEMA, documents, sample_documents
 
 
@@ -78,3 +78,11 @@ def test_quotas_are_those_of_dealing_one_seat_at_a_time(spark, seats):
             want[k] += 1
             heapq.heappush(queue, (-v / (2 * n + 3), k, v, n + 1))
         assert got[g] == dict(want)
+
+
+def test_mixed_documents_keep_their_columns(spark):
+    docs = documents(spark, ["one two three"] * 50, extra=[(None, "no id here", None, "b", None), (3, "one two three", "en", "web", 13), (99, None, None, None, None)])
+    mixed = mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "taken"]
+    rows = mixed.collect()
+    assert len({r["doc_id"] for r in rows}) >= 2 * mixing.BLOCK_WORDS // 3 and all(0 < r["taken"] <= 9 and r["text"] for r in rows)
