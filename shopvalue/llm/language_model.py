@@ -26,8 +26,8 @@ MAX_FILTER_BYTES = 256 << 20
 #: Pairs seen once are too rare to trust.
 MIN_PAIR = 2
 DISCOUNT = 0.9
-#: The most frequent words, whose exact counts every task holds.
-FREQUENT_WORDS = 1 << 16
+#: Every task holds the exact counts of the most frequent words, at most so many.
+FREQUENT_WORDS = 1 << 19
 HELD_KEYS = 1 << 21
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
@@ -152,6 +152,18 @@ class LanguageModel(NamedTuple):
     distinct: int
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """All words from some count on, the lowest that leaves at most ``FREQUENT_WORDS``."""
+    step = F.floor(F.log2("n") * 16)
+    room, least = FREQUENT_WORDS, 0
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            least = r["step"] + 1
+            break
+    return counts.filter(step >= least)
+
+
 def fit_language_model(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> LanguageModel:
     """Learns from the column ``text``; null texts count as empty.
 
@@ -163,7 +175,7 @@ def fit_language_model(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> L
     texts = texts.select("text")
     counts = texts.mapInArrow(_counts(False), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = _most_frequent(counts).toPandas()
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
 
