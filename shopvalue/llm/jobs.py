@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopvalue.llm import (decontamination, language_model, mixing, repeated_passages, secret_scan, shingle_join,
                             token_counts, toxicity, url_filter, vector_duplicates)
 
+from shopvalue.session import CHECKPOINT_CONF, checkpoint_root
+
 #: Rules of the page filter: host, path, verdict.
 PAGE_RULES = [
     ("net", "/", "block"),
@@ -23,6 +25,8 @@ PAGE_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if spark.conf.get(CHECKPOINT_CONF, None):
+        checkpoint_root(spark)  # the setting may have come after the session
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
