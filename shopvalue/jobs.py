@@ -8,7 +8,6 @@ compose live in ``shopvalue.operators``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.operators import audits as au
@@ -20,6 +19,7 @@ from shopvalue.operators import monthly as mo
 from shopvalue.operators import quality as qu
 from shopvalue.operators import reports as rp
 from shopvalue.operators.transactions import transaction_base as _transaction_base
+from shopvalue.session import checkpoint_root
 from shopvalue.sources import manifest as mf
 from shopvalue.sources.export import read_export, read_metric_catalog, read_shard_catalog
 
@@ -40,6 +40,16 @@ def metric_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_metric_catalog(spark, table_path(source_dir, "metric_catalog"))
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read from the checkpoint folder by what follows.
+
+    Spark matches cached data by plan and path, so a cache would serve old
+    rows once new shards arrive; a checkpoint belongs to this call alone.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 # ---------------------------------------------------------------- customer value
 
 def transaction_base(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +62,7 @@ def _kept_base(spark: SparkSession, source_dir: str) -> DataFrame:
     # read by several branches of one plan (counts and currencies, customer
     # sums and the analysis end date), so it is kept after its first
     # computation instead of scanning and deduplicating the export twice.
-    return transaction_base(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return _kept(transaction_base(spark, source_dir))
 
 
 def data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,7 +191,7 @@ def month_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def _kept_commerce(sessions: DataFrame) -> DataFrame:
     # Deduplicated commerce rows feed both the sums and the buyer counts of a
     # month, so they are kept after their first computation.
-    return mo.kept_commerce(sessions).persist(StorageLevel.MEMORY_AND_DISK)
+    return _kept(mo.kept_commerce(sessions))
 
 
 def monthly_commerce(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -326,17 +326,18 @@ def monthly_metrics_from_events(events: DataFrame) -> DataFrame:
     return monthly_metrics(facts)
 
 
-APPROX_RELATIVE_ERROR = 0.01
+#: Sketches of 2**15 buckets: a standard error of about 0.5%, and near-exact counts of small groups.
+SKETCH_LOG_BUCKETS = 15
 
 
-def approx_monthly_traffic(sessions: DataFrame, rsd: float = APPROX_RELATIVE_ERROR) -> DataFrame:
-    """Monthly distinct counts from HyperLogLog++ sketches, one pass, no
+def approx_monthly_traffic(sessions: DataFrame, log_buckets: int = SKETCH_LOG_BUCKETS) -> DataFrame:
+    """Monthly distinct counts from HyperLogLog sketches, one pass, no
     per-key shuffle; events and observed days stay exact."""
     name = F.col("event_name")
     user, session = F.col("analytics_user_key"), F.col("session_key")
 
     def approx(c: Column) -> Column:
-        return F.approx_count_distinct(c, rsd)
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log_buckets)), F.lit(0)).cast("bigint")
 
     days = sessions.groupBy("month", "event_day").agg(F.count(F.lit(1)).alias("_n"))
     exact = days.groupBy("month").agg(F.sum("_n").cast("bigint").alias("events"),

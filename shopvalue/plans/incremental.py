@@ -110,8 +110,8 @@ def touched_months(all_events: DataFrame, new_events: DataFrame) -> DataFrame:
     """Months whose monthly KPIs can change when ``new_events`` arrive.
 
     The months of the new rows; every month holding a row of a commerce
-    group that a new row joins (its kept row may move); and the first
-    purchase months, old and new, of buyers with a new purchase.
+    group that a new row joins (its kept row may move); and every month in
+    which a buyer with a new purchase has one.
     """
     new_sessions = mo.session_frame(new_events)
     months = new_sessions.select("month").distinct()
@@ -128,11 +128,10 @@ def touched_months(all_events: DataFrame, new_events: DataFrame) -> DataFrame:
     group_months = keyed_all.join(new_groups, cond, "left_semi").select("month").distinct()
     buyers = (new_sessions.where((F.col("event_name") == "purchase") & F.col("analytics_user_key").isNotNull())
               .select("analytics_user_key").distinct())
-    kept = mo.kept_commerce(sessions)
-    first_now = (kept.where((F.col("event_name") == "purchase") & F.col("analytics_user_key").isNotNull())
-                 .join(buyers, "analytics_user_key", "left_semi")
-                 .groupBy("analytics_user_key").agg(F.min("month").alias("month")).select("month"))
-    return months.unionByName(group_months).unionByName(first_now).distinct()
+    # A late first purchase also changes the month that counted the buyer as new before.
+    buyer_months = (sessions.where(F.col("event_name") == "purchase")
+                    .join(buyers, "analytics_user_key", "left_semi").select("month"))
+    return months.unionByName(group_months).unionByName(buyer_months).distinct()
 
 
 def _month_keys(rows: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from shopvalue.schema import EXPORT_EVENTS, METRIC_CATALOG, SHARD_CATALOG, missing_fields
 
 # A daily shard is "events_" followed by exactly eight digits.
-DAILY_SHARD_PATTERN = r"^events_[0-9]{8}$"
-INTRADAY_SHARD_PATTERN = r"^events_intraday_[0-9]{8}$"
+DAILY_SHARD_PATTERN = r"^events_[0-9]{8}\z"
+INTRADAY_SHARD_PATTERN = r"^events_intraday_[0-9]{8}\z"
 SHARD_PREFIX = "events_"
 
 

@@ -37,17 +37,18 @@ BatchFn = Callable[[DataFrame, int], None]
 
 
 def read_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of the export arriving in a folder; ``path`` is the folder, or a
-    folder and a file-name pattern (``folder/*.parquet``)."""
-    folder, _, pattern = path.rstrip("/").rpartition("/") if path.endswith(".parquet") else (path, "", "")
+    """Files of the export as they arrive; ``path`` is one file, a folder of
+    files, or a folder with a ``source_table=`` directory per shard."""
+    path = path.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(place):
+        # A stream takes a plain path for a folder, but a pattern may name a file.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(EXPORT_EVENTS)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    else:
-        folder = path
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, apply_batch: BatchFn, checkpoint: str) -> None:
