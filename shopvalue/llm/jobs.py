@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.llm import (decontamination, language_model, mixing, repeated_passages, secret_scan, shingle_join,
                             token_counts, toxicity, url_filter, vector_duplicates)
-
 from shopvalue.session import CHECKPOINT_CONF, checkpoint_root
 
 #: Rules of the page filter: host, path, verdict.
