@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopvalue.llm.bloom import build_filter
+from shopvalue.llm.bloom import BloomFilter, build_filter
 from shopvalue.llm.words import mix, small_slices, text_bytes
 
 PASSAGE_BYTES = 50
@@ -37,8 +37,6 @@ STRIP = 64
 PIECE = 1 << 20
 NO_ID = 2**63 - 1
 LOW = 2**32 - 1
-#: Full copies that a task can recognise on sight; any others are searched like all documents.
-MAX_COPIES = 8_000_000
 
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 _FACTOR = 0x9E3779B97F4A7C15
@@ -137,15 +135,43 @@ def _key_column(batches):
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
 
 
-def full_copies(texts: DataFrame) -> np.ndarray:
-    """Sorted keys of the rows whose whole text an earlier document has."""
+class Copies(NamedTuple):
+    """Tells full copies by their row keys.
+
+    ``copied`` has every copy; ``others`` has every other row that ``copied``
+    takes for one.  So no other row counts as a copy, and the few copies that
+    ``others`` takes in are searched like all documents, with the same result.
+    """
+
+    copied: BloomFilter
+    others: BloomFilter
+
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        found = self.copied.contains(keys)
+        found[found] = ~self.others.contains(keys[found])
+        return found
+
+
+def full_copies(texts: DataFrame) -> Copies:
+    """Recognises the rows whose whole text an earlier document has."""
     plain = F.coalesce("text", F.lit(""))
     sums = texts.select("doc_id", F.crc32(plain.cast("binary")).alias("crc"), F.xxhash64(plain).alias("hash"),
-                        F.octet_length(plain).alias("size")).filter(F.col("size") >= PASSAGE_BYTES).checkpoint()
+                        F.octet_length(plain).alias("size")).checkpoint()
     same = ["crc", "hash", "size"]
-    first = sums.groupBy(same).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    later = sums.join(first, same).filter("doc_id > low").select("doc_id", "crc").limit(MAX_COPIES)
-    return np.unique(later.mapInArrow(_key_column, "key long").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+    first = sums.filter(F.col("size") >= PASSAGE_BYTES).groupBy(same).agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    rows = sums.join(first, same, "left").select(
+        "doc_id", "crc", F.coalesce(F.col("doc_id") > F.col("low"), F.lit(False)).alias("copy")).checkpoint()
+    later = rows.filter("copy").drop("copy")
+    copied = build_filter(later.mapInArrow(_key_column, "key long"), later.count())
+    held = texts.sparkSession.sparkContext.broadcast(copied)
+
+    def mistaken(batches):
+        for batch in _key_column(batches):
+            yield batch.filter(pa.array(held.value.contains(batch.column(0).to_numpy().view(np.uint64))))
+
+    others = rows.filter("not copy").drop("copy").mapInArrow(mistaken, "key long").checkpoint()
+    return Copies(copied, build_filter(others, others.count()))
 
 
 def _originals(batches, copies) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -153,7 +179,7 @@ def _originals(batches, copies) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for part in small_slices(batch, 1):
             sums, keys = _row_keys(part)
-            own = ~np.isin(keys, copies.value)
+            own = ~copies.value.contains(keys)
             yield part.filter(pa.array(own)), sums[own]
 
 
@@ -259,7 +285,7 @@ def _settled(copies, changed):
         for batch in batches:
             for part in small_slices(batch, 1):
                 _, keys = _row_keys(part)
-                copied = np.isin(keys, copies.value)
+                copied = copies.value.contains(keys)
                 done = copied | ~changed.value.contains(keys)
                 part = part.filter(pa.array(done))
                 texts = part.column(1).to_pylist()
@@ -273,7 +299,7 @@ def _unsettled(copies, changed):
         for batch in batches:
             for part in small_slices(batch, 1):
                 _, keys = _row_keys(part)
-                yield part.filter(pa.array(~np.isin(keys, copies.value) & changed.value.contains(keys)))
+                yield part.filter(pa.array(~copies.value.contains(keys) & changed.value.contains(keys)))
     return keep
 
 
