@@ -112,7 +112,8 @@ def percentile_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 highest-value customers."""
-    return di.top_customers(ranked_customers(spark, source_dir))
+    tx, quality = _base_and_quality(spark, source_dir)
+    return di.top_customers(cu.customer_summary(tx), quality)
 
 
 def negative_value_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,8 +356,8 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact repeated rows per export table."""
-    return au.exact_duplicate_rows(events(spark, source_dir))
+    """Exact repeated rows per export table, over every column that the export has."""
+    return au.exact_duplicate_rows(spark.read.parquet(table_path(source_dir, "export_events")))
 
 
 def source_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

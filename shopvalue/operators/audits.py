@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.functions.numeric import ratio
 from shopvalue.functions.params import int_or_text, param_value, text_of, wanted_params
-from shopvalue.operators.dedup import GROUP_COLUMNS
+from shopvalue.operators.dedup import GROUP_COLUMNS, survivor_values
 from shopvalue.operators.transactions import COMMERCE_EVENTS, keyed_commerce_rows
 from shopvalue.sources.export import daily_rows, is_daily_shard, shard_date
 
@@ -67,12 +67,8 @@ def cross_month_duplicates(sessions: DataFrame) -> DataFrame:
             .withColumn("_transaction_id", clean_id(F.col("ecommerce.transaction_id")))
             .where(F.col("_transaction_id").isNotNull())
             .withColumn("_user_key", F.coalesce(F.col("analytics_user_key"), F.lit("__unknown__"))))
-    # The survivor order as a struct: max_by picks the kept row's month.
-    rank = F.struct(
-        F.coalesce(F.col("event_server_timestamp_offset"), F.lit(0)).alias("o"),
-        F.col("event_timestamp").alias("t"),
-        F.coalesce(F.col("event_bundle_sequence_id"), F.lit(-1)).alias("b"),
-    )
+    # With the survivor values as a struct, max_by picks the kept row's month.
+    rank = F.struct(*[v.alias(f"v{i}") for i, v in enumerate(survivor_values())])
     return (rows.groupBy(F.col("_user_key").alias("user_key"),
                          F.col("_transaction_id").alias("source_transaction_id"))
             .agg(F.max_by("month", rank).alias("kept_month"),

@@ -63,28 +63,28 @@ def group_key_text() -> Column:
     )
 
 
-def survivor_order() -> list[Column]:
-    """Order inside a group: the first row is kept."""
+def survivor_values() -> list[Column]:
+    """What rows of a group are compared by, in turn; the largest is kept, NULL counts as smallest."""
     ec = "ecommerce."
     return [
-        F.coalesce(F.col("event_server_timestamp_offset"), F.lit(0)).desc(),
-        F.col("event_timestamp").desc(),
-        F.coalesce(F.col("event_bundle_sequence_id"), F.lit(-1)).desc(),
-        F.col("event_date").desc_nulls_last(),
-        F.col(ec + "purchase_revenue").desc_nulls_last(),
-        F.col(ec + "purchase_revenue_in_usd").desc_nulls_last(),
-        F.col(ec + "refund_value").desc_nulls_last(),
-        F.col(ec + "refund_value_in_usd").desc_nulls_last(),
-        F.col(ec + "total_item_quantity").desc_nulls_last(),
-        F.col("_currency").desc_nulls_last(),
-        F.col("user_id").desc_nulls_last(),
-        F.col("user_pseudo_id").desc_nulls_last(),
-        F.col("source_table").desc_nulls_last(),
+        F.coalesce(F.col("event_server_timestamp_offset"), F.lit(0)),
+        F.col("event_timestamp"),
+        F.coalesce(F.col("event_bundle_sequence_id"), F.lit(-1)),
+        F.col("event_date"),
+        F.col(ec + "purchase_revenue"),
+        F.col(ec + "purchase_revenue_in_usd"),
+        F.col(ec + "refund_value"),
+        F.col(ec + "refund_value_in_usd"),
+        F.col(ec + "total_item_quantity"),
+        F.col("_currency"),
+        F.col("user_id"),
+        F.col("user_pseudo_id"),
+        F.col("source_table"),
     ]
 
 
 def keep_survivors(keyed: DataFrame) -> DataFrame:
-    """One row per group: the top row by ``survivor_order``."""
-    w = Window.partitionBy(*GROUP_COLUMNS).orderBy(*survivor_order())
+    """One row per group: the largest by ``survivor_values``."""
+    w = Window.partitionBy(*GROUP_COLUMNS).orderBy(*[v.desc_nulls_last() for v in survivor_values()])
     return (keyed.withColumn("_rank", F.row_number().over(w))
                  .where(F.col("_rank") == 1).drop("_rank"))

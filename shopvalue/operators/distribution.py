@@ -95,9 +95,15 @@ def percentile_distribution(ranked: DataFrame) -> DataFrame:
     return _shares(grouped, "ltv_percentile", False)
 
 
-def top_customers(ranked: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
-    """The n highest-value customers (a top-k report: the limit is the feature)."""
-    return (ranked.where(F.col("value_rank") <= n)
+def top_customers(customers: DataFrame, quality: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
+    """The n highest-value customers (a top-k report: the limit is the feature).
+
+    Every task keeps its own n best, so no full sort is needed; the window
+    then numbers n rows.
+    """
+    order = [F.col("_basis_value").desc_nulls_last(), F.col("user_id").asc()]
+    best = _with_basis_value(customers, quality).orderBy(*order).limit(n)
+    return (best.withColumn("value_rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
             .select("value_rank", "user_id", "order_count", "refund_event_count",
                     "net_revenue_local", "net_revenue_usd", "first_purchase_date",
                     "last_purchase_date")

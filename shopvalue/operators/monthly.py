@@ -18,6 +18,7 @@ from shopvalue.functions.numeric import ratio
 from shopvalue.functions.params import int_or_text, param_value, text_of, wanted_params
 from shopvalue.functions.text import clean_id
 from shopvalue.operators.dedup import group_columns, keep_survivors
+from shopvalue.session import checkpoint_root
 from shopvalue.sources.export import daily_rows
 
 UNKNOWN_KEY = "__unknown__"
@@ -319,8 +320,14 @@ def monthly_metrics(facts: DataFrame) -> DataFrame:
 
 
 def monthly_metrics_from_events(events: DataFrame) -> DataFrame:
+    """The KPI table from raw events.
+
+    The deduplicated purchases and refunds feed three counts, so they are
+    written once to the checkpoint folder; all other events are read once.
+    """
+    checkpoint_root(events.sparkSession)
     sessions = session_frame(events)
-    kept = kept_commerce(sessions)
+    kept = kept_commerce(sessions).checkpoint()
     facts = monthly_facts(monthly_traffic(sessions), monthly_commerce(kept),
                           repeat_purchasers(kept), new_purchasers(kept))
     return monthly_metrics(facts)

@@ -34,14 +34,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "value_rank"
                .withColumn("_pid", F.shiftright(F.col("_mid"), _POSITION_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
                .drop("_mid"))
-    sizes = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(everything).alias("_total"),
-    )
+    offsets = _offsets(located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")))
     ranked = located.join(F.broadcast(offsets), "_pid")
     ranked = ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
     if total_col is not None:
@@ -49,6 +42,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "value_rank"
     return ranked.drop("_pid", "_pos", "_offset", "_total")
 
 
+def _offsets(sizes: DataFrame) -> DataFrame:
+    """Rows before each partition and in all, from one size for each partition."""
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+    )
+
+
 def bucket_of(rank: Column, total: Column, buckets: int) -> Column:
     """Bucket 1..n of a 1-based rank, sized as ``ntile``: the first
     ``total mod n`` buckets hold one row more than the rest."""
@@ -65,13 +68,25 @@ def exact_quantiles(df: DataFrame, value: str, percents: list[int],
                     percent_col: str = "q_percent", value_col: str = "net_value") -> DataFrame:
     """Exact quantiles: for each percent p, the value at ascending rank
     ``ceil(p / 100 * count)``, the smallest value with at least that share of
-    rows at or below it.  Rows with a NULL value are left out."""
-    values = df.where(F.col(value).isNotNull()).select(F.col(value).alias("_v"))
-    ranked = global_rank(values, [F.col("_v").asc()], "_r", "_c")
+    rows at or below it.  Rows with a NULL value are left out.
+
+    Equal values are counted before the sort, so a value that most rows share
+    is one row of it.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = counts.orderBy("_v").checkpoint(eager=True).withColumn(
+        "_pid", F.shiftright(F.monotonically_increasing_id(), _POSITION_BITS))
+    offsets = _offsets(ordered.groupBy("_pid").agg(F.sum("_n").alias("_n")))
+    up_to = F.sum("_n").over(Window.partitionBy("_pid").orderBy("_v"))
+    ranked = ordered.withColumn("_up_to", up_to).join(F.broadcast(offsets), "_pid").withColumn(
+        "_last", F.col("_offset") + F.col("_up_to"))
     wanted = F.array(*[F.lit(p) for p in percents])
-    # ceil(p * c / 100) in integer arithmetic.
-    targets = ranked.select("_r", "_v", F.explode(
-        F.filter(wanted, lambda p: F.floor((p * F.col("_c") + 99) / 100) == F.col("_r"))
-    ).alias(percent_col))
+
+    def falls_here(percent: Column) -> Column:
+        rank = F.floor((percent * F.col("_total") + 99) / 100)  # rounded up
+        return (rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_n"))
+
+    targets = ranked.select("_v", F.explode(F.filter(wanted, falls_here)).alias(percent_col))
     return targets.select(F.col(percent_col).cast("bigint").alias(percent_col),
                           F.col("_v").alias(value_col))

@@ -1,107 +1,87 @@
 """Incremental maintenance: merging new daily shards into the commerce base,
 and refreshing only the months that new shards touch.
 
-The base is kept as its survivor rows in raw form (``commerce_state``,
-partitioned by event date), because choosing a group's survivor again needs
-the server offset and timestamp the shaped base does not carry.  A merge
-re-ranks only the groups that new rows join and rewrites only the event-date
-partitions those groups occupied or now occupy.
+The base is kept as its survivor rows in raw form, partitioned by event date,
+because choosing a group's survivor again needs the server offset and
+timestamp the shaped base does not carry.  A merge re-ranks only the groups
+that new rows join and rewrites only the event-date partitions those groups
+occupied or now occupy.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopvalue.functions.text import clean_id
 from shopvalue.operators import changes as ch
 from shopvalue.operators import monthly as mo
-from shopvalue.operators.dedup import GROUP_COLUMNS, group_key_text, keep_survivors
-from shopvalue.operators.transactions import keyed_commerce_rows, shape_transactions
-from shopvalue.sources.export import daily_rows
+from shopvalue.operators import quality as qu
+from shopvalue.operators.dedup import GROUP_COLUMNS, group_columns, group_key_text, keep_survivors
+from shopvalue.operators.transactions import keyed_commerce_rows, shape_transactions, transaction_base
+from shopvalue.plans.state import PartitionedState
 from shopvalue.plans.store import TableStore
+from shopvalue.schema import EXPORT_EVENTS
+from shopvalue.sources.export import daily_rows
 
 STATE_PARTITION = "_state_date"
 
 
-def _keyed(events: DataFrame) -> DataFrame:
-    rows = keyed_commerce_rows(events)
-    return (rows.withColumn("_key", group_key_text())
-                .withColumn(STATE_PARTITION, F.concat(F.lit("d"), F.coalesce(F.col("event_date"), F.lit("invalid")))))
+def keyed_rows(events: DataFrame) -> DataFrame:
+    """Daily commerce rows with group columns, key text and state partition."""
+    day = F.when(F.col("event_date").rlike(r"^[0-9]{8}\z"), F.col("event_date")).otherwise(F.lit("invalid"))
+    return (keyed_commerce_rows(events).withColumn("_key", group_key_text())
+            .withColumn(STATE_PARTITION, F.concat(F.lit("d"), F.coalesce(day, F.lit("invalid")))))
 
 
-def build_commerce_state(spark: SparkSession, events: DataFrame, state_path: str, log_path: str) -> None:
-    """Initial survivor rows and the list of shards they came from."""
-    keyed = _keyed(events)
-    survivors = keep_survivors(keyed)
-    survivors.write.mode("error").partitionBy(STATE_PARTITION).parquet(state_path)
-    keyed.select("source_table").distinct().write.mode("error").parquet(log_path)
+def commerce_state(spark: SparkSession, state_path: str) -> PartitionedState:
+    """The survivor rows of the commerce base, by event date."""
+    schema = keyed_rows(spark.createDataFrame([], EXPORT_EVENTS)).schema
+    return PartitionedState(spark, state_path, schema, STATE_PARTITION)
 
 
-def merge_rows(spark: SparkSession, fresh: DataFrame, state_path: str) -> None:
-    """Upsert keyed commerce rows into the survivor state at ``state_path``.
+def merge_rows(fresh: DataFrame, state: PartitionedState) -> None:
+    """Upsert keyed commerce rows into a survivor state.
 
-    Only the groups the rows join are ranked again, and only the partitions
-    those groups occupied or now occupy are rewritten.  Applying the same
-    rows twice gives the same state, so a replayed batch is harmless.
+    The state's keys are scanned for the partitions that the new rows' groups
+    occupy; only those partitions are read in full and rewritten.  Applying
+    the same rows twice gives the same state, so a replayed batch is harmless.
     """
-    fresh = fresh.checkpoint(eager=True)
-    if fresh.limit(1).count() == 0:
+    fresh = fresh.select(*state.schema.names).checkpoint(eager=True)
+    if fresh.isEmpty():
         return
-    state = spark.read.schema(fresh.schema).parquet(state_path)
-    columns = state.columns
-    touched = fresh.select("_key").distinct()
-    old_touched = state.join(touched, "_key", "left_semi")
-    winners = keep_survivors(old_touched.unionByName(fresh.select(*columns))).select(*columns)
-    dates = (old_touched.select(STATE_PARTITION).unionByName(winners.select(STATE_PARTITION)).distinct())
-    kept_elsewhere = (state.join(dates, STATE_PARTITION, "left_semi").join(touched, "_key", "left_anti"))
-    rewritten = kept_elsewhere.unionByName(winners).checkpoint(eager=True)
-    emptied = dates.join(rewritten.select(STATE_PARTITION).distinct(), STATE_PARTITION, "left_anti")
-    if emptied.limit(1).count() > 0:
-        # A partition would lose all its rows, which a partition overwrite
-        # cannot express: replace every partition instead.
-        whole = state.join(touched, "_key", "left_anti").unionByName(winners).checkpoint(eager=True)
-        whole.write.mode("overwrite").partitionBy(STATE_PARTITION).parquet(state_path)
-    else:
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(STATE_PARTITION).parquet(state_path))
+    keys = fresh.select("_key").distinct()
+    occupied = state.read().select("_key", state.partition).join(keys, "_key", "left_semi")
+    touched = state.partitions_of(occupied.select(state.partition).unionByName(fresh.select(state.partition)))
+    old = state.read(touched)
+    winners = keep_survivors(old.join(keys, "_key", "left_semi").unionByName(fresh))
+    state.replace(old.join(keys, "_key", "left_anti").unionByName(winners), touched)
 
 
 def merge_shards(spark: SparkSession, new_events: DataFrame, state_path: str, log_path: str) -> DataFrame:
     """Upsert the commerce rows of new daily shards into the survivor state.
 
-    Shards already listed in the merge log are skipped, so merging a shard
-    twice changes nothing.  Returns the merged shard names.
+    The first merge creates the state.  Every merged shard is recorded, also
+    one without purchases or refunds; recorded shards are skipped, so merging
+    a shard twice changes nothing.  Returns the merged shard names.
     """
-    merged = spark.read.parquet(log_path)
-    fresh = _keyed(daily_rows(new_events)).join(merged, "source_table", "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    shards = fresh.select("source_table").distinct()
-    merge_rows(spark, fresh, state_path)
+    shards = daily_rows(new_events).select("source_table").distinct()
+    try:
+        shards = shards.join(spark.read.schema("source_table string").parquet(log_path), "source_table", "left_anti")
+    except AnalysisException:  # no shard merged yet
+        pass
+    shards = shards.checkpoint(eager=True)
+    # One name for each day of the export.
+    fresh = keyed_rows(new_events.join(F.broadcast(shards), "source_table", "left_semi"))
+    merge_rows(fresh, commerce_state(spark, state_path))
     shards.write.mode("append").parquet(log_path)
     return shards
 
 
-def empty_state(spark: SparkSession, events: DataFrame, state_path: str) -> None:
-    """Create an empty survivor state with the schema keyed rows have."""
-    _keyed(events).limit(0).write.mode("error").partitionBy(STATE_PARTITION).parquet(state_path)
-
-
-def keyed_rows(events: DataFrame) -> DataFrame:
-    """Daily commerce rows with group columns, key text and state partition."""
-    return _keyed(events)
-
-
-def state_schema(spark: SparkSession):
-    """Schema of the survivor state (keyed commerce rows)."""
-    from shopvalue.schema import EXPORT_EVENTS
-
-    return _keyed(spark.createDataFrame([], EXPORT_EVENTS)).schema
-
-
 def transaction_base_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The shaped commerce base over the survivor state."""
-    state = spark.read.schema(state_schema(spark)).parquet(state_path).drop(STATE_PARTITION, "_key")
-    return shape_transactions(state)
+    return shape_transactions(commerce_state(spark, state_path).read().drop(STATE_PARTITION, "_key"))
 
 
 # ------------------------------------------------------------------ months
@@ -135,9 +115,6 @@ def touched_months(all_events: DataFrame, new_events: DataFrame) -> DataFrame:
 
 
 def _month_keys(rows: DataFrame) -> DataFrame:
-    from shopvalue.functions.text import clean_id
-    from shopvalue.operators.dedup import group_columns
-
     user = F.coalesce(F.col("analytics_user_key"), F.lit(mo.UNKNOWN_KEY))
     return rows.select("month", *group_columns(user, clean_id(F.col("ecommerce.transaction_id"))))
 
@@ -149,12 +126,14 @@ def refresh_monthly_tables(spark: SparkSession, store: TableStore, all_events: D
     Traffic is recomputed from the events of touched months only; commerce
     groups and first purchases need their whole history, which is the
     purchase and refund rows alone.  Untouched months are carried over from
-    the published tables.  Returns the touched months.
+    the published tables.  The quality row is renewed too, because a new
+    currency changes the money basis of the change table.  Returns the
+    touched months.
     """
     months = F.broadcast(touched_months(all_events, new_events)).checkpoint(eager=True)
     sessions = mo.session_frame(all_events)
     in_touched = sessions.join(F.broadcast(months), "month", "left_semi")
-    kept = mo.kept_commerce(sessions)
+    kept = mo.kept_commerce(sessions).checkpoint(eager=True)
     facts = mo.monthly_facts(mo.monthly_traffic(in_touched), mo.monthly_commerce(kept),
                              mo.repeat_purchasers(kept), mo.new_purchasers(kept))
     fresh = mo.monthly_metrics(facts)
@@ -162,9 +141,8 @@ def refresh_monthly_tables(spark: SparkSession, store: TableStore, all_events: D
     metrics = (old.join(F.broadcast(months), "month", "left_anti")
                .unionByName(fresh.select(*old.columns)))
     store.write("monthly_metrics", metrics, fingerprint, ("month",))
+    store.write("data_quality", qu.data_quality(transaction_base(all_events)), fingerprint)
     monthly = store.read("monthly_metrics")
     changes = ch.monthly_metric_changes(ch.metric_long(monthly, catalog, store.read("data_quality")))
     store.write("monthly_metric_changes", changes, fingerprint, ("month",))
     return months
-
-

@@ -1,9 +1,9 @@
 """Output tables with all-or-nothing publication.
 
 Each write goes to a fresh version folder; only after Spark's job commit
-succeeds is a one-row marker (path, input fingerprint, row count) written
-under ``_published/<table>``.  Readers resolve a table through its marker, so
-a half-written version is never visible, and a restarted run can tell which
+succeeds is a one-row marker (path, input fingerprint, row count, version)
+added under ``_published/<table>``.  Readers follow the newest marker, so a
+half-written version is never visible, and a restarted run can tell which
 tables are complete and built from the current input.  Earlier versions stay
 in place for readers still holding them; a retention job can remove them.
 """
@@ -11,7 +11,7 @@ in place for readers still holding them; a retention job can remove them.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("fingerprint", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("version", T.LongType()),
 ])
 
 
@@ -36,6 +37,7 @@ class Published:
     path: str
     fingerprint: str
     rows: int
+    version: int
 
 
 class TableStore:
@@ -51,13 +53,11 @@ class TableStore:
     def published(self, name: str) -> Published | None:
         """The marker of a table, or None when it was never completely written."""
         try:
-            rows = self.spark.read.schema(MARKER_SCHEMA).json(self._marker_path(name)).collect()
+            markers = self.spark.read.schema(MARKER_SCHEMA).json(self._marker_path(name))
         except AnalysisException:
             return None
-        if len(rows) != 1 or rows[0]["path"] is None:
-            return None
-        r = rows[0]
-        return Published(r["table_name"], r["path"], r["fingerprint"], r["rows"])
+        newest = markers.where(F.col("path").isNotNull()).orderBy(F.col("version").desc()).first()
+        return None if newest is None else Published(**newest.asDict())
 
     def exists(self, name: str) -> bool:
         return self.published(name) is not None
@@ -90,9 +90,10 @@ class TableStore:
         rows = self.spark.read.parquet(path).count()
         if require_rows and rows == 0:
             raise EmptyResult(f"{name} has no rows; nothing published")
-        marker = Published(name, path, fingerprint, rows)
-        (self.spark.createDataFrame([(name, path, fingerprint, rows)], MARKER_SCHEMA)
-         .coalesce(1).write.mode("overwrite").json(self._marker_path(name)))
+        before = self.published(name)
+        marker = Published(name, path, fingerprint, rows, before.version + 1 if before else 1)
+        (self.spark.createDataFrame([astuple(marker)], MARKER_SCHEMA)
+         .coalesce(1).write.mode("append").json(self._marker_path(name)))
         return marker
 
 

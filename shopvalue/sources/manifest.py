@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.sources.export import (
-    DAILY_SHARD_PATTERN, INTRADAY_SHARD_PATTERN, SHARD_PREFIX, is_daily_shard, shard_date,
+    DAILY_SHARD_PATTERN, INTRADAY_SHARD_PATTERN, SHARD_PREFIX, daily_rows, is_daily_shard, shard_date,
 )
 
+#: The steps that scan the raw export, and the columns that each leaves out.
+UNUSED_COLUMNS = {"transaction_base": ("is_active_user", "platform"), "monthly_metrics": ("platform",)}
+
 
 class NoDailyShards(RuntimeError):
     """The source has no table matching the daily-shard rule."""
@@ -47,38 +50,25 @@ def export_files(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumn("source_table", F.nullif(table, F.lit("")))
 
 
+def _planned_bytes(scan: DataFrame) -> int:
+    """Spark's own estimate of what a scan reads, from file sizes and column widths."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def scan_estimate(events: DataFrame, files: DataFrame) -> DataFrame:
     """Bytes the two raw scans would read, per step and in total, before any write.
 
     ``file_bytes`` is the size of the files each scan lists (an upper bound:
     column pruning reads less); in a layout partitioned by table only the
-    daily shards count.  ``column_bytes`` estimates the bytes of the columns
-    each step selects, from the rows of the daily shards.
+    daily shards count.  ``column_bytes`` is the planner's estimate for the
+    columns each step selects.  No event is read for either.
     """
     daily_files = files.where(F.col("source_table").isNull() | is_daily_shard(F.col("source_table")))
     file_bytes = daily_files.agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("file_bytes"),
                                  F.count(F.lit(1)).alias("files"))
-
-    def text_bytes(c: str):
-        return F.coalesce(F.octet_length(F.col(c)), F.lit(0))
-
-    params = F.aggregate(
-        F.coalesce(F.col("event_params"), F.array()), F.lit(0).cast("bigint"),
-        lambda acc, p: acc + F.coalesce(F.octet_length(p["key"]), F.lit(0))
-        + F.coalesce(F.octet_length(p["value"]["string_value"]), F.lit(0)) + 16)
-    common = text_bytes("event_date") + text_bytes("event_name") + text_bytes("user_id") \
-        + text_bytes("user_pseudo_id") + text_bytes("source_table") + 8 + 8 + 8
-    commerce = text_bytes("ecommerce.transaction_id") + 5 * 8
-    rows = events.where(is_daily_shard(F.col("source_table")))
-    per_step = rows.agg(
-        F.sum(F.when(F.col("event_name").isin("purchase", "refund"), common + commerce + params)
-               .otherwise(common)).cast("bigint").alias("transaction_base"),
-        F.sum(common + commerce + params + 1).cast("bigint").alias("monthly_metrics"),
-    )
-    steps = per_step.select(F.inline(F.array(
-        F.struct(F.lit("transaction_base").alias("step"), F.col("transaction_base").alias("column_bytes")),
-        F.struct(F.lit("monthly_metrics").alias("step"), F.col("monthly_metrics").alias("column_bytes")),
-    )))
+    rows = daily_rows(events)
+    planned = [(step, _planned_bytes(rows.drop(*unused))) for step, unused in UNUSED_COLUMNS.items()]
+    steps = events.sparkSession.createDataFrame(planned, "step string, column_bytes bigint")
     with_files = steps.crossJoin(F.broadcast(file_bytes))
     total = with_files.agg(F.lit("total").alias("step"), F.sum("column_bytes").alias("column_bytes"),
                            F.sum("file_bytes").cast("bigint").alias("file_bytes"),

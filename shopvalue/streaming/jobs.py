@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +29,15 @@ from shopvalue.operators import quality as qu
 from shopvalue.operators.dedup import group_columns, group_key_text
 from shopvalue.functions.text import clean_id
 from shopvalue.plans import incremental as inc
+from shopvalue.plans.state import PartitionedState
 from shopvalue.schema import EXPORT_EVENTS
 from shopvalue.sources.export import daily_rows
 
 BatchFn = Callable[[DataFrame, int], None]
 
+#: The customer table is rewritten in so many parts, each only when a customer in it changes.
+CUSTOMER_BUCKETS = 64
+
 
 def read_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files of the export as they arrive; ``path`` is one file, a folder of
@@ -59,14 +62,6 @@ def run_until_caught_up(stream: DataFrame, apply_batch: BatchFn, checkpoint: str
     query.awaitTermination()
 
 
-def _path_exists(spark: SparkSession, path: str, schema) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 # ------------------------------------------------------------- commerce base
 
 class CommerceBaseStream:
@@ -77,9 +72,7 @@ class CommerceBaseStream:
         self.state = f"{state_root.rstrip('/')}/commerce_state"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not _path_exists(self.spark, self.state, inc.state_schema(self.spark)):
-            inc.empty_state(self.spark, batch, self.state)
-        inc.merge_rows(self.spark, inc.keyed_rows(batch), self.state)
+        inc.merge_rows(inc.keyed_rows(batch), inc.commerce_state(self.spark, self.state))
 
     def transaction_base(self) -> DataFrame:
         return inc.transaction_base_from_state(self.spark, self.state)
@@ -102,11 +95,17 @@ def streaming_data_quality(spark: SparkSession, source_path: str, state_root: st
 
 class CustomerStream(CommerceBaseStream):
     """Per-customer sums kept current: only users touched by a batch are
-    recomputed; recency is measured to the latest commerce event at read time."""
+    recomputed, and only their buckets rewritten; recency is measured to the
+    latest commerce event at read time."""
 
     def __init__(self, spark: SparkSession, state_root: str):
         super().__init__(spark, state_root)
-        self.customers = f"{state_root.rstrip('/')}/customer_sums"
+        schema = self._bucketed(cu.customer_sums(self.transaction_base())).schema
+        self.customers = PartitionedState(spark, f"{state_root.rstrip('/')}/customer_sums", schema, "_bucket")
+
+    @staticmethod
+    def _bucketed(users: DataFrame) -> DataFrame:
+        return users.withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(CUSTOMER_BUCKETS)).cast("string"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A group's user part is user_id, else user_pseudo_id, so the rows a
@@ -115,20 +114,15 @@ class CustomerStream(CommerceBaseStream):
         users = (commerce.select(F.explode(F.array("user_id", "user_pseudo_id")).alias("user_id"))
                  .where(F.col("user_id").isNotNull()).distinct().checkpoint(eager=True))
         super().apply(batch, batch_id)
-        base = self.transaction_base()
-        fresh = cu.customer_sums(base.join(users, "user_id", "left_semi"))
-        if _path_exists(self.spark, self.customers, fresh.schema):
-            old = self.spark.read.schema(fresh.schema).parquet(self.customers)
-            kept = old.join(users, "user_id", "left_anti")
-            merged = kept.unionByName(fresh).checkpoint(eager=True)
-        else:
-            merged = fresh.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(self.customers)
+        fresh = self._bucketed(cu.customer_sums(self.transaction_base().join(users, "user_id", "left_semi")))
+        touched = self.customers.partitions_of(self._bucketed(users))
+        if touched:
+            others = self.customers.read(touched).join(users, "user_id", "left_anti")
+            self.customers.replace(others.unionByName(fresh), touched)
 
     def customer_summary(self) -> DataFrame:
         end = self.transaction_base().agg(F.max("event_date").alias("analysis_end_date"))
-        sums = cu.customer_sums(self.transaction_base().limit(0))
-        return cu.finish_customer_summary(self.spark.read.schema(sums.schema).parquet(self.customers), end)
+        return cu.finish_customer_summary(self.customers.read().drop("_bucket"), end)
 
 
 def streaming_customer_summary(spark: SparkSession, source_path: str, state_root: str,
@@ -145,8 +139,9 @@ class MonthlyCommerceStream:
     """Survivor state keyed by the prefixed user key, partitioned by month."""
 
     def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.state = f"{state_root.rstrip('/')}/monthly_commerce_state"
+        schema = self.keyed(spark.createDataFrame([], EXPORT_EVENTS)).schema
+        self.state = PartitionedState(spark, f"{state_root.rstrip('/')}/monthly_commerce_state", schema,
+                                      inc.STATE_PARTITION)
 
     @staticmethod
     def keyed(batch: DataFrame) -> DataFrame:
@@ -158,19 +153,10 @@ class MonthlyCommerceStream:
                 .withColumn(inc.STATE_PARTITION, F.date_format("month", "'m'yyyyMM")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keyed = self.keyed(batch)
-        if not _path_exists(self.spark, self.state, keyed.schema):
-            keyed.limit(0).write.mode("error").partitionBy(inc.STATE_PARTITION).parquet(self.state)
-        inc.merge_rows(self.spark, keyed, self.state)
-
-    def schema(self):
-        from shopvalue.schema import EXPORT_EVENTS
-
-        return self.keyed(self.spark.createDataFrame([], EXPORT_EVENTS)).schema
+        inc.merge_rows(self.keyed(batch), self.state)
 
     def monthly_commerce(self) -> DataFrame:
-        kept = self.spark.read.schema(self.schema()).parquet(self.state)
-        return mo.monthly_commerce(kept)
+        return mo.monthly_commerce(self.state.read())
 
 
 def streaming_monthly_commerce(spark: SparkSession, source_path: str, state_root: str,
@@ -185,38 +171,21 @@ class MonthlyTrafficStream:
     """Distinct (month, kind, key) facts with ORed flags, partitioned by month."""
 
     def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.state = f"{state_root.rstrip('/')}/traffic_keys"
+        schema = mo.key_facts(mo.session_frame(spark.createDataFrame([], EXPORT_EVENTS))).schema
+        self.state = PartitionedState(spark, f"{state_root.rstrip('/')}/traffic_keys", schema, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = mo.key_facts(mo.session_frame(batch)).withColumn("_applied_batch", F.lit(batch_id))
-        if not _path_exists(self.spark, self.state, facts.schema):
-            facts.limit(0).write.mode("error").partitionBy("month").parquet(self.state)
-        old = self.spark.read.schema(facts.schema).parquet(self.state)
-        # Row counts are summed, so a replayed batch must not be applied twice:
-        # each month partition records the last batch applied to it.
-        applied = old.groupBy("month").agg(F.max("_applied_batch").alias("_last"))
-        months = (facts.select("month").distinct().join(applied, "month", "left")
-                  .where(F.col("_last").isNull() | (F.col("_last") < batch_id)).select("month"))
-        months = months.checkpoint(eager=True)
-        if months.limit(1).count() == 0:
+        # Row counts are summed, so a replayed batch must not be applied twice.
+        if batch_id <= self.state.last_batch():
             return
-        touched_old = old.join(months, "month", "left_semi").drop("_applied_batch")
-        new_facts = facts.join(months, "month", "left_semi").drop("_applied_batch")
-        merged = (mo.merge_key_facts(touched_old.unionByName(new_facts))
-                  .withColumn("_applied_batch", F.lit(batch_id)).checkpoint(eager=True))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.state))
-
-    def schema(self):
-        from shopvalue.schema import EXPORT_EVENTS
-
-        empty = self.spark.createDataFrame([], EXPORT_EVENTS)
-        return mo.key_facts(mo.session_frame(empty)).withColumn("_applied_batch", F.lit(0)).schema
+        facts = mo.key_facts(mo.session_frame(batch)).checkpoint(eager=True)
+        months = self.state.partitions_of(facts)
+        if months:
+            merged = mo.merge_key_facts(self.state.read(months).unionByName(facts))
+            self.state.replace(merged, months, batch_id)
 
     def monthly_traffic(self) -> DataFrame:
-        state = self.spark.read.schema(self.schema()).parquet(self.state).drop("_applied_batch")
-        return mo.traffic_from_key_facts(state)
+        return mo.traffic_from_key_facts(self.state.read())
 
 
 def streaming_monthly_traffic(spark: SparkSession, source_path: str, state_root: str,
