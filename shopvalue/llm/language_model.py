@@ -26,6 +26,9 @@ MAX_FILTER_BYTES = 256 << 20
 #: Pairs seen once are too rare to trust.
 MIN_PAIR = 2
 DISCOUNT = 0.9
+#: Words of pairs are cut to six bytes to shuffle less.  Among a billion words,
+#: four in a million then share their pairs with another, far fewer than the filter mistakes.
+PAIR_WORD = np.uint64((1 << 48) - 1)
 #: Every task holds the exact counts of the most frequent words, at most so many.
 FREQUENT_WORDS = 1 << 19
 HELD_KEYS = 1 << 21
@@ -75,7 +78,8 @@ class _Tally:
 
     def _merge(self) -> None:
         *keys, n = (np.concatenate(x) for x in zip(*self.parts))
-        order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
+        # One sort of a hash brings equal pairs together; a clash only leaves one in two rows.
+        order = np.argsort(keys[0] * _PAIR + keys[1] if len(keys) > 1 else keys[0])
         keys = [k[order] for k in keys]
         starts = np.flatnonzero(np.any([np.diff(k, prepend=~k[:1]) != 0 for k in keys], axis=0))
         self.parts = [(*(k[starts] for k in keys), np.add.reduceat(n[order], starts))]
@@ -94,7 +98,7 @@ def _counts(pairs: bool):
         for batch in batches:
             for part in small_slices(batch, 0):
                 tokens = token_sequence(part.column(0))
-                yield from tally.add(*([tokens.before, tokens.words] if pairs else [tokens.words]))
+                yield from tally.add(*([tokens.before & PAIR_WORD, tokens.words & PAIR_WORD] if pairs else [tokens.words]))
         yield from tally.flush()
     return scan
 
@@ -191,9 +195,11 @@ def fit_language_model(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> L
             break
     kept = pairs.filter(F.col("level") >= least)
 
-    followed = counts.select(F.col("word").alias("before"), F.col("n").alias("all")).unionByName(
-        texts.agg(F.count(F.lit(1)).alias("all")).select(F.lit(int(START)).alias("before"), "all"))
-    alike = counts.select("word", ((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("plain"))
+    word = F.col("word").bitwiseAND(F.lit(int(PAIR_WORD)))
+    followed = counts.select(word.alias("before"), F.col("n").alias("all")).unionByName(
+        texts.agg(F.count(F.lit(1)).alias("all")).select(F.lit(int(START)).alias("before"), "all")
+    ).groupBy("before").agg(F.sum("all").alias("all"))
+    alike = counts.groupBy(word.alias("word")).agg((F.sum(F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("plain"))
     ceiling = F.greatest(F.lit(1), F.ceil(F.log2(F.col("all") / MIN_PAIR) * COUNT_STEPS - 1e-9) + 1).cast("int")
     share = DISCOUNT * F.pow(2.0, (F.col("level") - F.col("up")) / COUNT_STEPS)
     firsts = kept.join(alike, "word").join(followed.select("before", ceiling.alias("up")), "before").groupBy("before", "up").agg(
@@ -211,8 +217,8 @@ def fit_language_model(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> L
 
 def pair_scores(held: BloomFilter, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """log10 of each token's known share or fall-back factor, and whether it falls back."""
-    level = levels(held, _PAIR, tokens.before, tokens.words)
-    before, place = np.unique(tokens.before, return_inverse=True)
+    level = levels(held, _PAIR, tokens.before & PAIR_WORD, tokens.words & PAIR_WORD)
+    before, place = np.unique(tokens.before & PAIR_WORD, return_inverse=True)
     up, rest = levels(held, _FOLLOWED, before)[place], levels(held, _REST, before)[place]
     known = (level > 0) & (up >= level)
     score = np.where(known, np.log10(DISCOUNT) + (level - up) * np.log10(2) / COUNT_STEPS, -rest * np.log10(2) / REST_STEPS)
