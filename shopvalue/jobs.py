@@ -16,6 +16,7 @@ from shopvalue.operators import cohorts as co
 from shopvalue.operators import customers as cu
 from shopvalue.operators import distribution as di
 from shopvalue.operators import monthly as mo
+from shopvalue.operators import orders as od
 from shopvalue.operators import quality as qu
 from shopvalue.operators import reports as rp
 from shopvalue.operators.transactions import transaction_base as _transaction_base
@@ -168,6 +169,21 @@ def approx_customer_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
     return di.approx_customer_quantiles(cu.customer_summary(tx), quality)
 
 
+def order_refund_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each order earned after its refunds."""
+    return od.order_refund_ledger(transaction_base(spark, source_dir))
+
+
+def repeat_order_ladder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers go on from each order to the next, and how soon."""
+    return od.repeat_order_ladder(transaction_base(spark, source_dir))
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the purchase revenue in the raw export to customer value, line by line."""
+    return od.revenue_bridge(events(spark, source_dir), transaction_base(spark, source_dir))
+
+
 # ---------------------------------------------------------------- monthly KPIs
 
 def session_events(spark: SparkSession, source_dir: str) -> DataFrame:

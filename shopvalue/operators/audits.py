@@ -137,26 +137,27 @@ def export_day_coverage(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.struct(F.col("_event_day").alias("day"), F.lit(0).alias("s"), F.lit(1).alias("e"),
                  F.lit(0).alias("l")),
     )).alias("f")).where(F.col("f.day").isNotNull())
-    per_day = facts.groupBy(F.col("f.day").alias("day")).agg(
-        F.sum("f.s").cast("bigint").alias("shard_rows"),
-        F.sum("f.e").cast("bigint").alias("event_rows"),
-        F.sum("f.l").cast("bigint").alias("late_rows"))
-    listed = (catalog.where(is_daily_shard(F.col("table_name")))
-              .select(shard_date(F.col("table_name")).alias("day")).where(F.col("day").isNotNull())
-              .distinct().withColumn("daily_shard_listed", F.lit(True)))
-    # The calendar spans the earliest to the latest known day: its size is
-    # bounded by the history's length in days, not by the data volume.
-    bounds = (per_day.where(F.col("event_rows") > 0).select("day")
-              .unionByName(listed.select("day")).agg(
-        F.min("day").alias("_lo"), F.max("day").alias("_hi")))
-    calendar = bounds.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("day"))
-    return (calendar.join(per_day, "day", "left").join(listed, "day", "left")
-            .select("day",
-                    F.coalesce(F.col("daily_shard_listed"), F.lit(False)).alias("daily_shard_listed"),
-                    F.coalesce(F.col("shard_rows"), F.lit(0)).cast("bigint").alias("shard_rows"),
-                    F.coalesce(F.col("event_rows"), F.lit(0)).cast("bigint").alias("event_rows"),
-                    F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows")))
+    listed = catalog.where(is_daily_shard(F.col("table_name"))).select(
+        shard_date(F.col("table_name")).alias("day")).where(F.col("day").isNotNull())
+    zero = F.lit(0).cast("bigint")
+    known = (facts.groupBy(F.col("f.day").alias("day"))
+             .agg(F.sum("f.s").alias("s"), F.sum("f.e").alias("e"), F.sum("f.l").alias("l"))
+             .withColumn("listed", F.lit(False))
+             .unionByName(listed.select("day", zero.alias("s"), zero.alias("e"), zero.alias("l"), F.lit(True).alias("listed")))
+             .groupBy("day").agg(*[F.sum(c).alias(c) for c in "sel"], F.bool_or("listed").alias("listed")))
+    # One row for each known day meets here: as many as the history has days,
+    # whatever the data volume.  Each row then fills the gap up to the next.
+    bound = F.when(F.col("listed") | (F.col("e") > 0), F.col("day"))
+    whole = Window.partitionBy()
+    spans = (known.withColumn("_lo", F.min(bound).over(whole)).withColumn("_hi", F.max(bound).over(whole))
+             .where(F.col("day").between(F.col("_lo"), F.col("_hi")))
+             .withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), F.col("day"))))
+    days = spans.withColumn("_each", F.explode(F.sequence("day", "_until")))
+    own = F.col("_each") == F.col("day")
+    return days.select(
+        F.col("_each").alias("day"), (own & F.col("listed")).alias("daily_shard_listed"),
+        *[F.when(own, F.col(c)).otherwise(zero).alias(name)
+          for c, name in (("s", "shard_rows"), ("e", "event_rows"), ("l", "late_rows"))])
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:

@@ -44,13 +44,14 @@ COMMERCE_COLUMNS = (
 )
 
 
-def session_frame(events: DataFrame) -> DataFrame:
-    """Daily-shard events with a valid date, with session and user keys.
+def session_frame(events: DataFrame, daily_only: bool = True) -> DataFrame:
+    """Events with a valid date, of daily shards or of all rows, with session and user keys.
 
     Carries the commerce fields too, for the monthly deduplication.
     """
     day = F.try_to_date(F.col("event_date"), "yyyyMMdd")
-    rows = (daily_rows(events).withColumn("event_day", day).where(F.col("event_day").isNotNull())
+    chosen = daily_rows(events) if daily_only else events
+    rows = (chosen.withColumn("event_day", day).where(F.col("event_day").isNotNull())
             .withColumn("_params", wanted_params(("ga_session_id", "session_engaged", "currency"))))
     session_id = param_value("ga_session_id", "_params")["int_value"]
     engaged = int_or_text(param_value("session_engaged", "_params"))
@@ -319,14 +320,14 @@ def monthly_metrics(facts: DataFrame) -> DataFrame:
                         *commerce_rate_columns(), *revenue_rate_columns())
 
 
-def monthly_metrics_from_events(events: DataFrame) -> DataFrame:
+def monthly_metrics_from_events(events: DataFrame, daily_only: bool = True) -> DataFrame:
     """The KPI table from raw events.
 
     The deduplicated purchases and refunds feed three counts, so they are
     written once to the checkpoint folder; all other events are read once.
     """
     checkpoint_root(events.sparkSession)
-    sessions = session_frame(events)
+    sessions = session_frame(events, daily_only)
     kept = kept_commerce(sessions).checkpoint()
     facts = monthly_facts(monthly_traffic(sessions), monthly_commerce(kept),
                           repeat_purchasers(kept), new_purchasers(kept))

@@ -62,6 +62,8 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "identity_split_transactions": ("transaction_base",),
     "cross_month_duplicates": ("session_frame",),
     "refund_only_users": ("transaction_base",),
+    "order_refund_ledger": ("transaction_base",),
+    "repeat_order_ladder": ("transaction_base",),
     "kiosk_device_share": ("session_frame", "kept_commerce"),
     "currency_breakdown": ("transaction_base",),
     "revenue_anomalies": ("transaction_base",),

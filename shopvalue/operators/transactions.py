@@ -22,17 +22,17 @@ TRANSACTION_BASE_COLUMNS = (
 )
 
 
-def commerce_rows(events: DataFrame) -> DataFrame:
-    """Daily-shard purchase and refund rows with the cleaned id and currency."""
-    return (daily_rows(events)
+def commerce_rows(events: DataFrame, daily_only: bool = True) -> DataFrame:
+    """Purchase and refund rows, of daily shards or of all rows, with the cleaned id and currency."""
+    return ((daily_rows(events) if daily_only else events)
             .where(F.col("event_name").isin(*COMMERCE_EVENTS))
             .withColumn("_transaction_id", clean_id(F.col("ecommerce.transaction_id")))
             .withColumn("_currency", param_text("currency")))
 
 
-def keyed_commerce_rows(events: DataFrame) -> DataFrame:
+def keyed_commerce_rows(events: DataFrame, daily_only: bool = True) -> DataFrame:
     """Commerce rows carrying their deduplication group columns."""
-    rows = commerce_rows(events)
+    rows = commerce_rows(events, daily_only)
     user = F.coalesce(F.col("user_id"), F.col("user_pseudo_id"), F.lit(UNKNOWN_USER))
     return rows.select("*", *group_columns(user, F.col("_transaction_id")))
 
@@ -83,10 +83,10 @@ def shape_transactions(kept: DataFrame) -> DataFrame:
     )
 
 
-def transaction_base(events: DataFrame) -> DataFrame:
-    """Deduplicated purchases and refunds of the daily shards (21 columns).
+def transaction_base(events: DataFrame, daily_only: bool = True) -> DataFrame:
+    """Deduplicated purchases and refunds of the daily shards, or of all rows (21 columns).
 
     One shuffle, on the group columns; the event filter and the nested
     ``ecommerce`` fields are pushed into the Parquet scan.
     """
-    return shape_transactions(keep_survivors(keyed_commerce_rows(events)))
+    return shape_transactions(keep_survivors(keyed_commerce_rows(events, daily_only)))

@@ -19,9 +19,10 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopvalue.operators import changes as ch
 from shopvalue.operators import cohorts as co
@@ -29,10 +30,11 @@ from shopvalue.operators import customers as cu
 from shopvalue.operators import distribution as di
 from shopvalue.operators import monthly as mo
 from shopvalue.operators import quality as qu
+from shopvalue.operators import reports as rp
 from shopvalue.operators.transactions import transaction_base
 from shopvalue.plans.store import EmptyResult, TableStore, file_listing, input_fingerprint
 from shopvalue.session import checkpoint_root
-from shopvalue.sources.export import read_export, read_metric_catalog, read_shard_catalog
+from shopvalue.sources.export import latest_shards, read_export, read_metric_catalog, read_shard_catalog
 from shopvalue.sources.manifest import require_daily_shards, source_manifest
 
 # Bump when a step's logic changes, so resumed runs rebuild its table.
@@ -51,11 +53,17 @@ class MissingPrerequisite(RuntimeError):
 
 @dataclass(frozen=True)
 class Source:
-    """Where the export's tables live."""
+    """Where the export's tables live, and which of their rows count.
+
+    Rows of all daily shards count, or those of the ``last_days`` only.  With
+    ``one_table`` the events are a single table of which every row counts.
+    """
 
     events_path: str
     metric_catalog_path: str | None = None
     shard_catalog_path: str | None = None
+    one_table: bool = False
+    last_days: int | None = None
 
     @classmethod
     def folder(cls, source_dir: str) -> "Source":
@@ -82,18 +90,24 @@ class Run:
         self.spark = spark
         self.source = source
         self.store = store
+        self._events: DataFrame | None = None
         self._events_fp: str | None = None
         self._ranked: DataFrame | None = None
 
     def events(self) -> DataFrame:
-        return read_export(self.spark, self.source.events_path)
+        """The chosen rows; the range of days is settled once for the whole run."""
+        if self._events is None:
+            events = read_export(self.spark, self.source.events_path, self.source.one_table)
+            self._events = latest_shards(events, self.source.last_days) if self.source.last_days else events
+        return self._events
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
 
     def events_fingerprint(self) -> str:
         if self._events_fp is None:
-            parts = [input_fingerprint(file_listing(self.spark, self.source.events_path))]
+            parts = [f"{self.source.one_table}-{self.source.last_days}",
+                     input_fingerprint(file_listing(self.spark, self.source.events_path))]
             if self.source.metric_catalog_path:
                 parts.append(input_fingerprint(file_listing(self.spark, self.source.metric_catalog_path)))
             self._events_fp = "/".join(parts)
@@ -122,7 +136,7 @@ def _monthly_changes(run: Run) -> DataFrame:
 
 
 STEPS: dict[str, Step] = {s.name: s for s in (
-    Step("transaction_base", (), True, lambda r: transaction_base(r.events()),
+    Step("transaction_base", (), True, lambda r: transaction_base(r.events(), not r.source.one_table),
          partition_by=("event_date",), cluster_by=("user_id", "event_name")),
     Step("data_quality", ("transaction_base",), False,
          lambda r: qu.data_quality(r.table("transaction_base"))),
@@ -136,9 +150,11 @@ STEPS: dict[str, Step] = {s.name: s for s in (
     Step("percentile_distribution", ("customer_summary", "data_quality"), False,
          lambda r: di.percentile_distribution(r.ranked())),
     Step("cohort_summary", ("customer_summary",), False,
-         lambda r: co.cohort_summary(r.table("customer_summary")), partition_by=("cohort_month",)),
-    Step("monthly_metrics", (), True, lambda r: mo.monthly_metrics_from_events(r.events()),
-         partition_by=("month",)),
+         lambda r: co.cohort_summary(r.table("customer_summary")), partition_by=("cohort_month",),
+         require_rows=True),
+    Step("monthly_metrics", (), True,
+         lambda r: mo.monthly_metrics_from_events(r.events(), not r.source.one_table),
+         partition_by=("month",), require_rows=True),
     Step("monthly_metric_changes", ("monthly_metrics", "data_quality"), True, _monthly_changes,
          partition_by=("month",)),
 )}
@@ -148,7 +164,7 @@ def validate_source(spark: SparkSession, source: Source) -> None:
     """Fail before any write when the export is unusable."""
     if source.shard_catalog_path:
         require_daily_shards(source_manifest(read_shard_catalog(spark, source.shard_catalog_path)))
-    read_export(spark, source.events_path)
+    read_export(spark, source.events_path, source.one_table)
 
 
 def default_output(spark: SparkSession) -> str:
@@ -239,6 +255,76 @@ def resumed_refresh_run(spark: SparkSession, source_dir: str, output_dir: str |
     return run_steps(spark, source, output_dir or default_output(spark), ALL_TABLES, resume=True)
 
 
+def single_table_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                         table: str = "export_events") -> DataFrame:
+    """All nine tables from one table given by its exact name, every row of it.
+
+    Returns headline columns of the monthly table that was written.
+    """
+    folder = Source.folder(source_dir)
+    source = replace(folder, events_path=f"{source_dir.rstrip('/')}/{table}.parquet",
+                     shard_catalog_path=None, one_table=True)
+    validate_source(spark, source)
+    output = output_dir or default_output(spark)
+    run_steps(spark, source, output, ALL_TABLES)
+    return TableStore(spark, output).read("monthly_metrics").select(
+        "month", "is_complete_month", "events", "total_users", "sessions", "orders", "purchasers",
+        "net_revenue_local", "net_revenue_usd")
+
+
+def trailing_year_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                          days: int = 365) -> DataFrame:
+    """All nine tables from the daily shards of the latest ``days`` days.
+
+    Everything is as seen within these shards: first purchases, new buyers
+    and recency too.  Returns headline columns of the customer table written.
+    """
+    source = replace(Source.folder(source_dir), shard_catalog_path=None, last_days=days)
+    validate_source(spark, source)
+    output = output_dir or default_output(spark)
+    run_steps(spark, source, output, ALL_TABLES)
+    return TableStore(spark, output).read("customer_summary").select(
+        "user_id", "first_purchase_date", "last_purchase_date", "days_since_last_purchase",
+        "order_count", "refund_event_count", "net_revenue_local", "net_revenue_usd")
+
+
+DASHBOARD_INPUTS = ("data_quality", "overall_summary", "decile_summary", "percentile_distribution",
+                    "cohort_summary", "monthly_metrics", "monthly_metric_changes")
+
+
+def dashboard_data_build(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Write the nine data sets behind the dashboard from the tables built before.
+
+    Fails, writing nothing, when one of these tables is missing or empty.
+    Returns the rows of each data set and the month that the dashboard reports.
+    """
+    store = TableStore(spark, output_dir)
+    markers = {name: store.published(name) for name in DASHBOARD_INPUTS}
+    lacking = [name for name, marker in markers.items() if marker is None or marker.rows == 0]
+    if lacking:
+        raise MissingPrerequisite(f"missing or empty under {output_dir}: {', '.join(lacking)}")
+    quality, summary, deciles, percentiles, cohorts, monthly, changes = (
+        spark.read.parquet(markers[name].path) for name in DASHBOARD_INPUTS)
+    month = ch.reporting_month(monthly)
+    data_sets = {
+        "report_headline": rp.report_headline(summary, quality),
+        "insights": rp.insights(summary, quality, deciles),
+        "decile_series": di.decile_series(deciles, quality),
+        "concentration_curve": di.concentration_curve(percentiles, quality),
+        "report_month": rp.report_month(monthly, month, quality),
+        "monthly_series": ch.monthly_series(monthly, quality),
+        "report_changes": rp.report_changes(changes, month, quality),
+        "cohort_series": co.cohort_series(cohorts, quality),
+        "quality_report": rp.quality_report(quality),
+    }
+    inputs = hashlib.sha256("|".join(m.fingerprint for m in markers.values()).encode()).hexdigest()[:32]
+    written = [(name, store.write(name, rows, inputs).rows) for name, rows in data_sets.items()]
+    return spark.createDataFrame(written, "dataset_name string, rows bigint").crossJoin(F.broadcast(month.select(
+        "reporting_month", "latest_available_month",
+        F.col("has_complete_month").alias("reporting_month_is_complete"))))
+
+
 __all__ = ["ALL_TABLES", "EmptyResult", "MissingPrerequisite", "Source", "base_tables_build",
-           "cohort_analysis", "customer_value_analysis", "full_refresh_run",
-           "monthly_performance_analysis", "resumed_refresh_run", "run_steps"]
+           "cohort_analysis", "customer_value_analysis", "dashboard_data_build", "full_refresh_run",
+           "monthly_performance_analysis", "resumed_refresh_run", "run_steps", "single_table_refresh",
+           "trailing_year_refresh"]

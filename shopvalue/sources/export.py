@@ -10,10 +10,12 @@ filter plus an exact pattern test.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.schema import EXPORT_EVENTS, METRIC_CATALOG, SHARD_CATALOG, missing_fields
+from shopvalue.schema import EXPORT_EVENTS, METRIC_CATALOG, REQUIRED_FIELDS, SHARD_CATALOG, missing_fields
 
 # A daily shard is "events_" followed by exactly eight digits.
 DAILY_SHARD_PATTERN = r"^events_[0-9]{8}\z"
@@ -31,14 +33,18 @@ def shard_date(name: Column) -> Column:
     return F.try_to_date(F.regexp_extract(name, r"([0-9]{8})$", 1), "yyyyMMdd")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, one_table: bool = False) -> DataFrame:
     """Read the export with the declared nested schema.
 
     The file footer is checked first: a source without the required fields
-    fails here instead of silently yielding NULL columns.
+    fails here instead of silently yielding NULL columns.  With ``one_table``
+    the path must name a single table, which needs no ``source_table``.
     """
+    if one_table and any(c in path for c in "*?[]{}"):
+        raise ValueError(f"{path} is a pattern: name one table")
     found = spark.read.parquet(path).schema
-    problems = missing_fields(found)
+    required = tuple(f for f in REQUIRED_FIELDS if not one_table or f != "source_table")
+    problems = missing_fields(found, required=required)
     if problems:
         raise ValueError(f"export at {path} lacks required fields: {', '.join(problems)}")
     return spark.read.schema(EXPORT_EVENTS).parquet(path)
@@ -49,6 +55,21 @@ def daily_rows(events: DataFrame) -> DataFrame:
     return events.where(is_daily_shard(F.col("source_table")))
 
 
+def latest_shards(events: DataFrame, days: int) -> DataFrame:
+    """Rows of the daily shards of the last ``days`` calendar days, up to the latest shard.
+
+    Finding the latest shard reads the table names alone; the range is then a
+    plain comparison of names, which prunes directories or is pushed into Parquet.
+    """
+    name = F.col("source_table")
+    dated = daily_rows(events).where(shard_date(name).isNotNull())
+    last = dated.agg(F.max(name)).first()[0]
+    if last is None:
+        return dated
+    first = dt.datetime.strptime(last[len(SHARD_PREFIX):], "%Y%m%d") - dt.timedelta(days=days - 1)
+    return dated.where(name.between(f"{SHARD_PREFIX}{first:%Y%m%d}", last))
+
+
 def read_shard_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SHARD_CATALOG).parquet(path)
 

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from shopvalue import jobs
+from shopvalue.operators.customers import customer_summary
+from shopvalue.operators.transactions import transaction_base
 from shopvalue.plans import pipeline as pl
 from shopvalue.plans.store import TableStore
 
@@ -41,3 +43,39 @@ def test_stale_tables_are_rebuilt(spark, scratch_dir):
     small = TableStore(spark, out).published("transaction_base")
     pl.run_steps(spark, pl.Source.folder(data_dir("sf0.01")), out, ("transaction_base",), resume=True)
     assert TableStore(spark, out).published("transaction_base").fingerprint != small.fingerprint
+
+
+def test_one_table_counts_every_row(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    months = pl.single_table_refresh(spark, source, os.path.join(scratch_dir, "one-table")).collect()
+    dated = jobs.events(spark, source).where("try_to_date(event_date, 'yyyyMMdd') IS NOT NULL").count()
+    assert sum(r["events"] for r in months) == dated
+    with pytest.raises(ValueError, match="pattern"):
+        pl.single_table_refresh(spark, source, os.path.join(scratch_dir, "pattern"), "export_*")
+
+
+def test_trailing_days_leave_older_shards_out(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    got = pl.trailing_year_refresh(spark, source, os.path.join(scratch_dir, "year"))
+    shards = [r[0] for r in jobs.events(spark, source).select("source_table").distinct().collect()]
+    last = max(s for s in shards if len(s) == 15)
+    year = jobs.events(spark, source).where(
+        f"datediff(to_date('{last[7:]}', 'yyyyMMdd'), try_to_date(substr(source_table, 8), 'yyyyMMdd')) < 365")
+    want = customer_summary(transaction_base(year)).select(*got.columns)
+    assert got.count() == want.count() < jobs.customer_summary(spark, source).count()
+    keys = ["user_id", "order_count", "days_since_last_purchase"]
+    assert got.select(keys).exceptAll(want.select(keys)).count() == 0
+
+
+def test_dashboard_needs_its_tables(spark, scratch_dir):
+    source, out = data_dir("sf0.01"), os.path.join(scratch_dir, "dashboard")
+    pl.base_tables_build(spark, source, out)
+    with pytest.raises(pl.MissingPrerequisite, match="monthly_metrics"):
+        pl.dashboard_data_build(spark, out)
+    pl.full_refresh_run(spark, source, out)
+    rows = {r["dataset_name"]: r for r in pl.dashboard_data_build(spark, out).collect()}
+    # Fewer than 100 customers: each is a group of its own, and the curve starts at the origin.
+    customers = TableStore(spark, out).read("customer_summary").count()
+    assert customers < 100 and rows["concentration_curve"]["rows"] == customers + 1
+    assert len(rows) == 9 and rows["report_changes"]["rows"] == 26
+    assert str(rows["insights"]["reporting_month"]) == "2024-09-01" and rows["insights"]["reporting_month_is_complete"]
