@@ -35,8 +35,8 @@ DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 IDENTIFIER = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"   # UUID
     r"|[0-9+/_=-]+"                                           # numbers, dates, rules
-    r"|[A-Za-z+/_=-]*[0-9]{0,4}"                              # names, paths, a short number at the end
 )
+SEPARATORS = re.compile(r"[+/_=-]+")
 
 #: The split that belongs to the rank file.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -62,13 +62,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def is_name(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether separators join words of the vocabulary, as in names and paths; a short number may follow."""
+    parts = [p for p in SEPARATORS.split(re.sub(r"[0-9]{1,4}$", "", string)) if p]
+    return len(parts) > 1 and all(p.isalpha() and len(vocabulary.encode_ordinary(" " + p)) == 1 for p in parts)
+
+
 def is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
     """Whether a string without blanks reads as a random secret."""
     if IDENTIFIER.fullmatch(string):
         return False
     if len(string) in DIGEST_LENGTHS and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", string):
         return False
-    return len(string) < MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string))
+    return len(string) < MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string)) and not is_name(string, vocabulary)
 
 
 def random_spans(text: str, vocabulary: tiktoken.Encoding, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
