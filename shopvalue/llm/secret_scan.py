@@ -28,7 +28,10 @@ ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=
                       re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+MIN_SECRET = 16
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_SECRET},}}")
+#: Shorter ends beside a known credential, such as the 0x of a number, give nothing away.
+MIN_REST = 4
 
 #: Lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests in hex.
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
@@ -78,16 +81,32 @@ def is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
 
 
 def random_spans(text: str, vocabulary: tiktoken.Encoding, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Random strings that no known credential overlaps."""
+    """Random strings, or what known credentials leave of them."""
     found = []
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in known):
-            continue
-        if is_random(m[0], vocabulary):
-            found.append((m.start(), 3, m.end()))
+        at = m.start()
+        for start, _, end in [*known, (m.end(), 3, m.end())]:
+            if end <= at or start > m.end():
+                continue
+            if at < start and _is_secret_piece(text, at, start, m, vocabulary):
+                found.append((at, 3, start))
+            at = end
     return found
 
 
+def _is_secret_piece(text: str, start: int, end: int, whole: re.Match, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a piece of a candidate is random.
+
+    A piece too short to be a secret counts only as the rest of one: letters
+    and digits that run on into a known credential of a random string.
+    """
+    if end - start < MIN_SECRET:
+        runs_on = start > whole.start() and text[start].isalnum() or end < whole.end() and text[end - 1].isalnum()
+        if end - start < MIN_REST or not runs_on or not is_random(whole[0], vocabulary):
+            return False
+    return is_random(text[start:end], vocabulary)
+
+
 def _written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
