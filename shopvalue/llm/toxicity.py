@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from shopvalue.llm.words import small_slices
 
 #: The model learns from at most so many labelled documents of each class.
 MAX_LABELLED = 5000
+#: Shorter words are learned whole, with a blank as their last letter.
 MIN_STEM, MAX_STEM = 4, 12
 #: A stem must explain at least so many toxic documents.  Those that others explain count half for each.
 MIN_DOCUMENTS = 3
@@ -40,7 +42,7 @@ MAX_KNOWN = 300_000
 
 def allowed_edits(stem: str) -> int:
     """Edits within which a word counts as a misspelling of a stem."""
-    return 0 if len(stem) < 5 else 1 if len(stem) < 9 else 2
+    return 0 if len(stem) < MIN_STEM or stem.endswith(" ") else 1 if len(stem) < 9 else 2
 
 
 class Lexicon:
@@ -48,12 +50,15 @@ class Lexicon:
 
     A set of pairs is one state of the Levenshtein automata of all stems at
     once.  States and their successors are kept as they come up, so common
-    beginnings of words cost one lookup per letter.
+    beginnings of words cost one lookup per letter.  ``harmless`` words never
+    count as misspellings.
     """
 
-    def __init__(self, stems: list[str]):
+    def __init__(self, stems: list[str], harmless: Iterable[str] = ()):
+        self.harmless = frozenset(harmless)
         self.children: list[dict[str, int]] = [{}]
         self.edits = [-1]
+        self.short: set[int] = set()
         for stem in stems:
             node = 0
             for letter in stem:
@@ -63,6 +68,8 @@ class Lexicon:
                     self.edits.append(-1)
                 node = self.children[node][letter]
             self.edits[node] = allowed_edits(stem)
+            if len(stem) <= MIN_STEM:
+                self.short.add(node)
         self.most = max(self.edits)
         self.known: dict[str, int] = {}
         self._reset()
@@ -91,7 +98,11 @@ class Lexicon:
         return self._closed(after)
 
     def match(self, word: str) -> int:
-        """2 if the word begins with a stem, 1 if it misspells one, else 0."""
+        """2 if the word begins with a stem, 1 if with a misspelled one, else 0.
+
+        -1 stands for a misspelled stem of ``MIN_STEM`` letters, which only
+        its context can tell from another word.
+        """
         found = self.known.get(word)
         if found is None:
             if len(self.known) >= MAX_KNOWN:
@@ -101,29 +112,37 @@ class Lexicon:
 
     def _match(self, word: str) -> int:
         node = 0
-        for letter in word:
+        for letter in word + " ":
             node = self.children[node].get(letter)
             if node is None:
                 break
             if self.edits[node] >= 0:
                 return 2
-        if self.most <= 0:
+        if self.most <= 0 or word in self.harmless:
             return 0
         if len(self.steps) >= MAX_KNOWN:
             self._reset()
-        state = self.start
-        for letter in word:
+        state, found = self.start, 0
+        for n, letter in enumerate(word, 1):
             after = self.steps.get((state, letter))
             if after is None:
                 after = self.steps[state, letter] = self._step(state, letter)
             state = after
             if not state:
-                return 0
-        return int(any(edits <= self.edits[node] for node, edits in state))
+                break
+            if n >= MIN_STEM or n == len(word):
+                ends = {node for node, edits in state if edits <= self.edits[node]}
+                if ends - self.short:
+                    return 1
+                found = -1 if ends else found
+        return found
 
 
 def features(text: str, lexicon: Lexicon) -> list[float]:
-    """Matches by kind: exact and misspelled, each outside and inside quotations; and addressed to someone."""
+    """Matches by kind: exact and misspelled, each outside and inside quotations; and addressed to someone.
+
+    Misspelled short stems count only where someone is addressed and nothing quoted.
+    """
     text = text.lower()
     counts = [0] * 5
     hits = {w for w in set(WORD.findall(text)) if lexicon.match(w)}
@@ -131,17 +150,20 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
         for m in WORD.finditer(text):
             if m[0] in hits:
                 around = text[max(0, m.start() - WINDOW_CHARS):m.end() + WINDOW_CHARS]
-                counts[(2 - lexicon.match(m[0])) + 2 * bool(QUOTED.search(around))] += 1
-                counts[4] += bool(ADDRESSED.search(around))
+                kind, quoted, addressed = lexicon.match(m[0]), bool(QUOTED.search(around)), bool(ADDRESSED.search(around))
+                if kind > 0 or addressed and not quoted:
+                    counts[(kind != 2) + 2 * quoted] += 1
+                    counts[4] += addressed
     return [min(c, 3) / 3 if k % 2 == 0 else min(c, 30) / 30 for k, c in enumerate(counts)]
 
 
 class ToxicityModel(NamedTuple):
-    """Stems, the weight of each feature, and the bias."""
+    """Stems, the weight of each feature, the bias, and harmless words that resemble stems."""
 
     stems: list[str]
     weights: list[float]
     bias: float
+    harmless: list[str] = []
 
     def score(self, values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(values @ np.array(self.weights) + self.bias, -30, 30)))
@@ -184,7 +206,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     ``labels`` has doc_id and toxic (0 or 1); a document labelled twice counts
     as toxic if one label says so, and null labels are left out.  At most
     ``MAX_LABELLED`` documents of each class are used, chosen by a hash of
-    their id.  Without toxic or without clean examples there are no stems and
+    their id.  Words that more clean than toxic ones have are no misspellings.  Without toxic or without clean examples there are no stems and
     every text scores the sample's share of toxic documents, 0 if it is empty.
     """
     known = labels.select(F.col("doc_id").cast("long"), "toxic").dropna().groupBy("doc_id").agg(
@@ -202,9 +224,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     words = sample.select("doc_id", "toxic", F.explode(
         F.array_distinct(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{N}_]+"))).alias("word"))
-    words = words.filter(F.length("word") >= MIN_STEM)
-    beginnings = F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM))),
-                                       lambda n: F.substring("word", F.lit(1), n))).alias("stem")
+    words = words.filter((F.length("word") > 1) & ~F.col("word").rlike(ADDRESSED.pattern))
+    beginnings = F.explode(F.when(F.length("word") < MIN_STEM, F.array(F.concat("word", F.lit(" ")))).otherwise(F.transform(F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM))),
+                                       lambda n: F.substring("word", F.lit(1), n)))).alias("stem")
     counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
     stems = counts.select(beginnings, "toxic", "all").groupBy("stem").agg(F.sum("toxic").alias("t"), F.sum("all").alias("n"))
     stems = stems.withColumn("clean", F.col("n") - F.col("t")).filter(
@@ -217,15 +239,23 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         in_clean[stem] = n
     chosen_stems = _choose_stems(found, in_clean)
 
-    def measure(batches):
+    def resembling(batches):
         lexicon = Lexicon(chosen_stems)
+        for batch in batches:
+            yield batch.filter(pa.array([lexicon.match(w) in (1, -1) for w in batch.column(0).to_pylist()], pa.bool_()))
+
+    harmless = [r["word"] for r in counts.filter(F.col("all") > 2 * F.col("toxic")).select("word").mapInArrow(
+        resembling, "word string").collect()]
+
+    def measure(batches):
+        lexicon = Lexicon(chosen_stems, harmless)
         for batch in batches:
             values = [features(t or "", lexicon) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.list_(pa.float64())), batch.column(1)], names=["x", "toxic"])
 
     rows = sample.select("text", "toxic").mapInArrow(measure, "x array<double>, toxic int").collect()
     weights, bias = _logistic(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], dtype=float))
-    return ToxicityModel(chosen_stems, weights, bias)
+    return ToxicityModel(chosen_stems, weights, bias, harmless)
 
 
 def _scores(column: pa.Array, model: ToxicityModel, lexicon: Lexicon) -> np.ndarray:
@@ -244,7 +274,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     texts without a match.
     """
     def score(batches):
-        lexicon = Lexicon(model.stems)
+        lexicon = Lexicon(model.stems, model.harmless)
         for batch in batches:
             for part in small_slices(batch, 1):
                 scores = _scores(part.column(1), model, lexicon)
@@ -261,7 +291,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     text = documents.columns.index("text")
 
     def keep(batches):
-        lexicon = Lexicon(model.stems)
+        lexicon = Lexicon(model.stems, model.harmless)
         for batch in batches:
             for part in small_slices(batch, text):
                 yield part.filter(pa.array(_scores(part.column(text), model, lexicon) < THRESHOLD))

@@ -25,7 +25,9 @@ def test_the_automaton_agrees_with_edit_distance():
     stems = [letters(r.randint(4, 11)) for _ in range(12)]
     lexicon = Lexicon(stems)
     for word in ["", *stems, *(letters(r.randint(1, 13)) for _ in range(3000))]:
-        want = 2 if any(word.startswith(s) for s in stems) else int(any(_distance(word, s) <= allowed_edits(s) for s in stems))
+        beginnings = {word[:n] for n in range(4, len(word))} | {word}
+        near = {len(s) for s in stems for b in beginnings if _distance(b, s) <= allowed_edits(s)}
+        want = 2 if any(word.startswith(s) for s in stems) else 0 if not near else 1 if max(near) > 4 else -1
         assert lexicon.match(word) == want, word
 
 
@@ -33,6 +35,18 @@ def test_an_empty_lexicon_matches_nothing():
     assert Lexicon([]).match("word") == 0
 
 
+def test_misspelled_stems_may_have_endings():
+    lexicon = Lexicon(["zorgo"], ["zorganic"])
+    assert [lexicon.match(w) for w in ("zorgos", "z0rgos", "zorganic")] == [2, 1, 0]
+
+
+def test_context_judges_misspelled_short_stems():
+    lexicon = Lexicon(["zurk", "vix "])
+    assert toxicity.features("you zvrk", lexicon) == [0, 1 / 30, 0, 0, 1 / 3]
+    assert toxicity.features("a zvrk", lexicon) == toxicity.features('you said "zvrk"', lexicon) == [0] * 5
+    assert [lexicon.match(w) for w in ("vix", "vixen", "vox")] == [2, 0, 0]
+
+
 def _made_up(spark, n=400):
     r = random.Random(2)
     word = lambda: "".join(r.choice("lmnorstaeiou") for _ in range(r.randint(2, 8)))
