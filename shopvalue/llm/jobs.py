@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopvalue.llm import (decontamination, language_model, mixing, repeated_passages, secret_scan, shingle_join,
-                            token_counts, toxicity, url_filter, vector_duplicates)
+from shopvalue.llm import (decontamination, language_model, lexical_search, mixing, repeated_passages, secret_scan,
+                            shingle_join, token_counts, toxicity, url_filter, vector_duplicates)
 from shopvalue.session import CHECKPOINT_CONF, checkpoint_root
 
 #: Rules of the page filter: host, path, verdict.
@@ -94,3 +94,8 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     learned = language_model.training(documents["doc_id"])
     scores = language_model.score_texts(documents, language_model.fit_language_model(documents.filter(learned)))
     return scores.withColumn("held_out", ~language_model.training(scores["doc_id"]))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to see what a model could have read."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
