@@ -121,9 +121,12 @@ def mix_sources(documents: DataFrame, share: float = 1.0, weights: tuple[int, ..
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents that the mix takes, all columns as they are, with the words to take as ``taken``.
 
-    Rows with equal ids and sizes share what the mix takes of them evenly.
+    Rows with equal ids and sizes share what the mix takes of them evenly.  A
+    column ``taken`` that the table has already is replaced.
     """
-    quotas = mix_sources(documents).groupBy(F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size")).agg(
-        F.floor(F.avg("taken")).alias("taken")).filter("taken > 0")
-    same = documents["doc_id"].eqNullSafe(F.col("mixed_id")) & (word_count(documents["text"]) == F.col("mixed_size"))
-    return documents.join(quotas, same).select(*(documents[c] for c in documents.columns), "taken")
+    quotas = mix_sources(documents).groupBy("doc_id", "size").agg(F.floor(F.avg("taken")).alias("taken")).filter("taken > 0")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("row_id"),
+                            word_count(F.col("text")).alias("row_size"))
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_size") == F.col("size"))
+    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c != "taken"]
+    return rows.join(quotas, same).select(*kept, "taken")
