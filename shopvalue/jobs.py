@@ -10,15 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopvalue.operators import accounts as ac
+from shopvalue.operators import attribution as at
 from shopvalue.operators import audits as au
 from shopvalue.operators import changes as ch
 from shopvalue.operators import cohorts as co
 from shopvalue.operators import customers as cu
 from shopvalue.operators import distribution as di
+from shopvalue.operators import funnel as fu
 from shopvalue.operators import monthly as mo
 from shopvalue.operators import orders as od
 from shopvalue.operators import quality as qu
 from shopvalue.operators import reports as rp
+from shopvalue.operators import restatement as rs
+from shopvalue.operators import subtotals as st
 from shopvalue.operators.transactions import transaction_base as _transaction_base
 from shopvalue.session import checkpoint_root
 from shopvalue.sources import manifest as mf
@@ -184,6 +189,17 @@ def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return od.revenue_bridge(events(spark, source_dir), transaction_base(spark, source_dir))
 
 
+def linked_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer value with purchases made without login credited to the device's account."""
+    return ac.linked_customer_value(events(spark, source_dir))
+
+
+def first_order_source_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer value by the site that led to the first order."""
+    rows = events(spark, source_dir)
+    return at.first_order_source_value(_kept(at.transactions_with_sessions(rows)), at.session_sources(rows))
+
+
 # ---------------------------------------------------------------- monthly KPIs
 
 def session_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,6 +242,21 @@ def new_purchasers(spark: SparkSession, source_dir: str) -> DataFrame:
     return mo.new_purchasers(mo.kept_commerce(_sessions(spark, source_dir)))
 
 
+def ordered_session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly funnel of sessions that took the steps in order."""
+    return fu.ordered_session_funnel(_sessions(spark, source_dir))
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly figures at month end beside those of now."""
+    return rs.month_close_restatement(_sessions(spark, source_dir))
+
+
+def revenue_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, buyers and revenue by month, platform and currency with all subtotals."""
+    return st.revenue_subtotals(_kept_commerce(_sessions(spark, source_dir)))
+
+
 def platform_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly traffic and commerce per platform."""
     sessions = _sessions(spark, source_dir)

@@ -174,6 +174,14 @@ def month_completeness(sessions: DataFrame) -> DataFrame:
     )
 
 
+def keyed_commerce(sessions: DataFrame) -> DataFrame:
+    """Purchases and refunds with their deduplication groups by the prefixed user key."""
+    rows = (sessions.where(F.col("event_name").isin("purchase", "refund"))
+            .withColumn("_transaction_id", clean_id(F.col("ecommerce.transaction_id"))))
+    user = F.coalesce(F.col("analytics_user_key"), F.lit(UNKNOWN_KEY))
+    return rows.select("*", *group_columns(user, F.col("_transaction_id")))
+
+
 def kept_commerce(sessions: DataFrame) -> DataFrame:
     """Deduplicated purchases and refunds keyed by the prefixed user key.
 
@@ -181,11 +189,7 @@ def kept_commerce(sessions: DataFrame) -> DataFrame:
     user key in place of the raw user; each group counts once, in the month
     of its kept row.
     """
-    rows = (sessions.where(F.col("event_name").isin("purchase", "refund"))
-            .withColumn("_transaction_id", clean_id(F.col("ecommerce.transaction_id"))))
-    user = F.coalesce(F.col("analytics_user_key"), F.lit(UNKNOWN_KEY))
-    keyed = rows.select("*", *group_columns(user, F.col("_transaction_id")))
-    return keep_survivors(keyed)
+    return keep_survivors(keyed_commerce(sessions))
 
 
 def monthly_commerce(kept: DataFrame) -> DataFrame:

@@ -56,6 +56,13 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "monthly_metric_changes": ("metric_long",),
     "reporting_month": ("monthly_traffic",),
     "monthly_series": ("monthly_metrics", "report_basis"),
+    "ordered_session_funnel": ("session_frame",),
+    "month_close_restatement": ("session_frame", "monthly_traffic", "monthly_commerce"),
+    "linked_customer_value": ("commerce_groups",),
+    "first_order_source_value": ("commerce_groups", "session_frame", "customer_summary"),
+    "revenue_subtotals": ("kept_commerce",),
+    "rolling_active_users": ("session_frame",),
+    "curated_events_build": (),
     "param_lookup": (),
     "commerce_groups": (),
     "transaction_dedup": ("commerce_groups",),

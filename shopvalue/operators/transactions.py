@@ -50,8 +50,8 @@ def _present(purchase_field: str, refund_field: str) -> Column:
              .otherwise(F.lit(False)))
 
 
-def shape_transactions(kept: DataFrame) -> DataFrame:
-    """Project kept commerce rows to the base table's columns."""
+def shape_transactions(kept: DataFrame, *more: Column) -> DataFrame:
+    """Project kept commerce rows to the base table's columns and any others."""
     purchase = F.col("event_name") == "purchase"
     refund = F.col("event_name") == "refund"
     gross_local = _amount("purchase", "purchase_revenue")
@@ -80,6 +80,7 @@ def shape_transactions(kept: DataFrame) -> DataFrame:
         local_present.alias("local_value_present"),
         usd_present.alias("usd_value_present"),
         (local_present | usd_present).alias("revenue_value_present"),
+        *more,
     )
 
 

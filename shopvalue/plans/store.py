@@ -87,6 +87,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        return self.publish(name, path, fingerprint, require_rows)
+
+    def publish(self, name: str, path: str, fingerprint: str, require_rows: bool = False) -> Published:
+        """Make a completely written folder the table's current version."""
         rows = self.spark.read.parquet(path).count()
         if require_rows and rows == 0:
             raise EmptyResult(f"{name} has no rows; nothing published")
