@@ -24,6 +24,7 @@ from shopvalue.operators import quality as qu
 from shopvalue.operators import reports as rp
 from shopvalue.operators import restatement as rs
 from shopvalue.operators import subtotals as st
+from shopvalue.operators.transactions import commerce_events
 from shopvalue.operators.transactions import transaction_base as _transaction_base
 from shopvalue.session import checkpoint_root
 from shopvalue.sources import manifest as mf
@@ -265,11 +266,25 @@ def platform_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
     sessions = _sessions(spark, source_dir)
-    kept = _kept_commerce(sessions)
+    return _facts_of(sessions, sessions)
+
+
+def _facts_of(sessions: DataFrame, commerce: DataFrame) -> DataFrame:
+    kept = _kept_commerce(commerce)
     return mo.monthly_facts(mo.monthly_traffic(sessions), mo.monthly_commerce(kept),
                             mo.repeat_purchasers(kept), mo.new_purchasers(kept))
 
 
+def _facts_and_quality(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    # The quality row and the monthly tables deduplicate the same purchases and
+    # refunds in two ways.  These few rows are read from the export once and kept;
+    # only the traffic counts scan it again.
+    rows = events(spark, source_dir)
+    commerce = _kept(commerce_events(rows))
+    quality = qu.data_quality(_kept(_transaction_base(commerce)))
+    return _facts_of(mo.session_frame(rows), mo.session_frame(commerce)), quality
+
+
 def monthly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 65-column monthly KPI table."""
     return mo.monthly_metrics(_facts(spark, source_dir))
@@ -293,8 +308,8 @@ def monthly_revenue_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metric_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly KPIs as month x catalogued metric rows."""
-    return ch.metric_long(monthly_metrics(spark, source_dir), metric_catalog(spark, source_dir),
-                          data_quality(spark, source_dir))
+    facts, quality = _facts_and_quality(spark, source_dir)
+    return ch.metric_long(mo.monthly_metrics(facts), metric_catalog(spark, source_dir), quality)
 
 
 def monthly_metric_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,7 +324,8 @@ def reporting_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly chart series on the report basis."""
-    return ch.monthly_series(monthly_metrics(spark, source_dir), data_quality(spark, source_dir))
+    facts, quality = _facts_and_quality(spark, source_dir)
+    return ch.monthly_series(mo.monthly_metrics(facts), quality)
 
 
 # ---------------------------------------------------------------- reports
@@ -322,15 +338,14 @@ def report_headline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """KPI cards of the reporting month."""
-    facts = _facts(spark, source_dir)
-    monthly = mo.monthly_metrics(facts)
-    return rp.report_month(monthly, ch.reporting_month(facts), data_quality(spark, source_dir))
+    facts, quality = _facts_and_quality(spark, source_dir)
+    return rp.report_month(mo.monthly_metrics(facts), ch.reporting_month(facts), quality)
 
 
 def report_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Formatted change table of the reporting month."""
-    quality = data_quality(spark, source_dir)
-    monthly = monthly_metrics(spark, source_dir)
+    facts, quality = _facts_and_quality(spark, source_dir)
+    monthly = _kept(mo.monthly_metrics(facts))  # one row a month, read by the changes and by the choice of month
     changes = ch.monthly_metric_changes(
         ch.metric_long(monthly, metric_catalog(spark, source_dir), quality))
     return rp.report_changes(changes, ch.reporting_month(monthly), quality)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopvalue.functions.params import param_text
+from shopvalue.functions.params import param_text, wanted_params
 from shopvalue.functions.text import clean_id
 from shopvalue.operators.dedup import group_columns, group_key_text, keep_survivors
 from shopvalue.sources.export import daily_rows
@@ -22,6 +22,12 @@ TRANSACTION_BASE_COLUMNS = (
 )
 
 
+def commerce_events(events: DataFrame) -> DataFrame:
+    """The purchases and refunds of the daily shards as export rows, with the parameters that the jobs read."""
+    return daily_rows(events).where(F.col("event_name").isin(*COMMERCE_EVENTS)).withColumn(
+        "event_params", wanted_params(("ga_session_id", "session_engaged", "currency")))
+
+
 def commerce_rows(events: DataFrame, daily_only: bool = True) -> DataFrame:
     """Purchase and refund rows, of daily shards or of all rows, with the cleaned id and currency."""
     return ((daily_rows(events) if daily_only else events)

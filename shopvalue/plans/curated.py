@@ -57,13 +57,13 @@ def distinct_events(rows: DataFrame, days: DataFrame) -> DataFrame:
         "_rank", "_digest", "_part", "_parts", "_day", "_daily")
 
 
-def _complete(spark: SparkSession, path: str, like: DataFrame) -> str:
-    """The folder of a table, with an empty file when no row went there."""
+def _rows_written(spark: SparkSession, path: str, like: DataFrame) -> int:
+    """Counts a table's rows, and gives it an empty file when no row went there."""
     try:
-        spark.read.parquet(path)
+        return spark.read.parquet(path).count()
     except AnalysisException:
         like.limit(0).write.parquet(path)
-    return path
+        return 0
 
 
 def build_curated_events(events: DataFrame, store: TableStore, fingerprint: str) -> DataFrame:
@@ -79,7 +79,8 @@ def build_curated_events(events: DataFrame, store: TableStore, fingerprint: str)
     distinct_events(rows, days).write.partitionBy("dataset", "event_day").parquet(folder)
     for name in (EVENTS, QUARANTINE):
         like = events if name == QUARANTINE else events.withColumn("event_day", F.lit(None).cast("date"))
-        store.publish(name, _complete(spark, f"{folder}/dataset={name}", like), fingerprint)
+        path = f"{folder}/dataset={name}"
+        store.publish(name, path, fingerprint, _rows_written(spark, path, like))
 
     intraday = F.col("source_table").rlike(INTRADAY_SHARD_PATTERN)
     written = [store.read(EVENTS).select(F.col("event_day").cast("date").alias("event_day"), "source_table"),

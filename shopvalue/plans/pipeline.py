@@ -195,7 +195,7 @@ def run_steps(spark: SparkSession, source: Source, output_dir: str, steps: Itera
         marker = store.published(name) if resume else None
         if marker is None or marker.fingerprint != fp:
             marker = store.write(name, step.build(run), fp, step.partition_by, step.cluster_by,
-                                 step.require_rows)
+                                 step.require_rows, run.events_fingerprint())
         results.append((name, marker.rows))
     return spark.createDataFrame(results, "table_name string, rows bigint")
 
@@ -292,10 +292,28 @@ DASHBOARD_INPUTS = ("data_quality", "overall_summary", "decile_summary", "percen
                     "cohort_summary", "monthly_metrics", "monthly_metric_changes")
 
 
+#: All data sets of the dashboard are published as one table with a folder for each.
+DASHBOARD = "dashboard_data"
+
+
+class MixedRefresh(RuntimeError):
+    """Tables that belong together were built from different states of the export."""
+
+
+def dashboard_data(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """One data set of the dashboard as last published."""
+    marker = TableStore(spark, output_dir).published(DASHBOARD)
+    if marker is None:
+        raise FileNotFoundError(f"no dashboard data under {output_dir}")
+    return spark.read.parquet(f"{marker.path}/{name}")
+
+
 def dashboard_data_build(spark: SparkSession, output_dir: str) -> DataFrame:
     """Write the nine data sets behind the dashboard from the tables built before.
 
-    Fails, writing nothing, when one of these tables is missing or empty.
+    Fails, writing nothing, when one of these tables is missing or empty, or
+    when they stem from different refreshes.  The data sets are published
+    together once all are written, so a stopped run leaves the earlier ones.
     Returns the rows of each data set and the month that the dashboard reports.
     """
     store = TableStore(spark, output_dir)
@@ -303,6 +321,8 @@ def dashboard_data_build(spark: SparkSession, output_dir: str) -> DataFrame:
     lacking = [name for name, marker in markers.items() if marker is None or marker.rows == 0]
     if lacking:
         raise MissingPrerequisite(f"missing or empty under {output_dir}: {', '.join(lacking)}")
+    if len({marker.source for marker in markers.values()}) > 1:
+        raise MixedRefresh(f"the tables under {output_dir} stem from different refreshes: run them all again")
     quality, summary, deciles, percentiles, cohorts, monthly, changes = (
         spark.read.parquet(markers[name].path) for name in DASHBOARD_INPUTS)
     month = ch.reporting_month(monthly)
@@ -317,14 +337,19 @@ def dashboard_data_build(spark: SparkSession, output_dir: str) -> DataFrame:
         "cohort_series": co.cohort_series(cohorts, quality),
         "quality_report": rp.quality_report(quality),
     }
+    folder = f"{store.root}/{DASHBOARD}/_version={uuid.uuid4().hex}"
+    written = []
+    for name, rows in data_sets.items():
+        rows.write.parquet(f"{folder}/{name}")
+        written.append((name, spark.read.parquet(f"{folder}/{name}").count()))
     inputs = hashlib.sha256("|".join(m.fingerprint for m in markers.values()).encode()).hexdigest()[:32]
-    written = [(name, store.write(name, rows, inputs).rows) for name, rows in data_sets.items()]
+    store.publish(DASHBOARD, folder, inputs, sum(n for _, n in written), markers["data_quality"].source)
     return spark.createDataFrame(written, "dataset_name string, rows bigint").crossJoin(F.broadcast(month.select(
         "reporting_month", "latest_available_month",
         F.col("has_complete_month").alias("reporting_month_is_complete"))))
 
 
 __all__ = ["ALL_TABLES", "EmptyResult", "MissingPrerequisite", "Source", "base_tables_build",
-           "cohort_analysis", "customer_value_analysis", "dashboard_data_build", "full_refresh_run",
+           "MixedRefresh", "cohort_analysis", "customer_value_analysis", "dashboard_data", "dashboard_data_build", "full_refresh_run",
            "monthly_performance_analysis", "resumed_refresh_run", "run_steps", "single_table_refresh",
            "trailing_year_refresh"]

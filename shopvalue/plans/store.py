@@ -24,6 +24,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("fingerprint", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("version", T.LongType()),
+    T.StructField("source", T.StringType()),
 ])
 
 
@@ -38,6 +39,7 @@ class Published:
     fingerprint: str
     rows: int
     version: int
+    source: str | None = None
 
 
 class TableStore:
@@ -70,9 +72,12 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, fingerprint: str,
               partition_by: tuple[str, ...] = (), cluster_by: tuple[str, ...] = (),
-              require_rows: bool = False) -> Published:
+              require_rows: bool = False, source: str | None = None) -> Published:
         """Write a new version and publish it; replaces the published version.
 
+        ``source`` names the state of the raw data behind the table, so that
+        tables of different refreshes can be told apart.
+
         Rows are rebalanced on the partition columns (AQE splits a skewed
         value over several tasks) and sorted within files by ``cluster_by``
         so Parquet min/max statistics skip row groups on those columns.
@@ -87,15 +92,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.publish(name, path, fingerprint, require_rows)
-
-    def publish(self, name: str, path: str, fingerprint: str, require_rows: bool = False) -> Published:
-        """Make a completely written folder the table's current version."""
         rows = self.spark.read.parquet(path).count()
         if require_rows and rows == 0:
             raise EmptyResult(f"{name} has no rows; nothing published")
+        return self.publish(name, path, fingerprint, rows, source)
+
+    def publish(self, name: str, path: str, fingerprint: str, rows: int, source: str | None = None) -> Published:
+        """Make a completely written folder the table's current version."""
         before = self.published(name)
-        marker = Published(name, path, fingerprint, rows, before.version + 1 if before else 1)
+        marker = Published(name, path, fingerprint, rows, before.version + 1 if before else 1, source)
         (self.spark.createDataFrame([astuple(marker)], MARKER_SCHEMA)
          .coalesce(1).write.mode("append").json(self._marker_path(name)))
         return marker

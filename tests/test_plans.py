@@ -79,3 +79,33 @@ def test_dashboard_needs_its_tables(spark, scratch_dir):
     assert customers < 100 and rows["concentration_curve"]["rows"] == customers + 1
     assert len(rows) == 9 and rows["report_changes"]["rows"] == 26
     assert str(rows["insights"]["reporting_month"]) == "2024-09-01" and rows["insights"]["reporting_month_is_complete"]
+
+
+def test_dashboard_refuses_tables_of_different_refreshes(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "mixed")
+    pl.full_refresh_run(spark, data_dir("sf0.01"), out)
+    pl.dashboard_data_build(spark, out)
+    before = TableStore(spark, out).published(pl.DASHBOARD)
+    pl.run_steps(spark, pl.Source.folder(data_dir("odd")), out, pl.BASE_TABLES)
+    with pytest.raises(pl.MixedRefresh):
+        pl.dashboard_data_build(spark, out)
+    assert TableStore(spark, out).published(pl.DASHBOARD) == before
+    assert pl.dashboard_data(spark, out, "report_changes").count() == 26
+
+
+def test_the_export_is_scanned_once_for_commerce_and_once_for_traffic(spark, monkeypatch):
+    """The commerce rows are kept before the result is planned, whose plan reads the export for traffic alone."""
+    scans = []
+    kept = jobs._kept
+
+    def counted(rows):
+        scans.append(rows._jdf.queryExecution().executedPlan().toString().count("export_events.parquet"))
+        return kept(rows)
+
+    monkeypatch.setattr(jobs, "_kept", counted)
+    for job in (jobs.metric_long, jobs.monthly_metric_changes, jobs.monthly_series, jobs.report_month):
+        scans.clear()
+        result = job(spark, data_dir("sf0.001"))
+        traffic = result._jdf.queryExecution().optimizedPlan().toString()
+        assert sum(scans) == 1, job.__name__
+        assert traffic.count("Relation [event_date") <= 2  # the reporting month reads the same traffic counts
