@@ -63,6 +63,7 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "revenue_subtotals": ("kept_commerce",),
     "rolling_active_users": ("session_frame",),
     "curated_events_build": (),
+    "inferred_sessions": ("session_frame",),
     "param_lookup": (),
     "commerce_groups": (),
     "transaction_dedup": ("commerce_groups",),

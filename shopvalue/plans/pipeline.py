@@ -142,7 +142,7 @@ STEPS: dict[str, Step] = {s.name: s for s in (
          lambda r: qu.data_quality(r.table("transaction_base"))),
     Step("customer_summary", ("transaction_base",), False,
          lambda r: cu.customer_summary(r.table("transaction_base")),
-         cluster_by=("repeat_customer",), require_rows=True),
+         cluster_by=("repeat_customer", "user_id"), require_rows=True),
     Step("overall_summary", ("customer_summary",), False,
          lambda r: cu.overall_summary(r.table("customer_summary"))),
     Step("decile_summary", ("customer_summary", "data_quality"), False,

@@ -80,12 +80,16 @@ class TableStore:
 
         Rows are rebalanced on the partition columns (AQE splits a skewed
         value over several tasks) and sorted within files by ``cluster_by``
-        so Parquet min/max statistics skip row groups on those columns.
+        so Parquet min/max statistics skip row groups on those columns.  A
+        table without partitions is dealt out by ranges of these columns, so
+        each file has a range of its own and a filter skips whole files.
         """
         path = f"{self.root}/{name}/_version={uuid.uuid4().hex}"
         out = df
         if partition_by:
             out = out.hint("rebalance", *partition_by)
+        elif cluster_by:
+            out = out.repartitionByRange(*cluster_by)
         if cluster_by:
             out = out.sortWithinPartitions(*partition_by, *cluster_by)
         writer = out.write.mode("error")

@@ -12,6 +12,8 @@ from shopvalue.operators.monthly import FUNNEL_STEPS, kept_commerce, session_fra
 from shopvalue.operators.restatement import month_close_restatement
 from shopvalue.operators.subtotals import revenue_subtotals
 
+from shopvalue.plans.sessions import with_inferred_sessions
+
 from tests.events_factory import event, frame, micros, param
 
 
@@ -81,3 +83,43 @@ def test_a_buyer_counts_once_at_every_level(spark):
     assert [(r.orders, r.net_revenue_local, r.net_revenue_usd) for r in total] == [(6, None, 6.0)]
     unknown = [r for r in got if r.currency is None and not r.all_currencies and r.all_months and r.all_platforms]
     assert [(r.orders, r.net_revenue_local) for r in unknown] == [(2, 2.0)]
+
+
+def _final_sessions(events):
+    """(time, final session) of one device's (time, session) events; a number stands for an inferred session."""
+    events, visits = sorted(events, key=lambda e: e[0]), []
+    for e in events:
+        if not visits or e[0] - visits[-1][-1][0] > 1800:
+            visits.append([])
+        visits[-1].append(e)
+    out = []
+    for n, visit in enumerate(visits):
+        keyed = [e for e in visit if e[1] is not None]
+        for t, key in visit:
+            before = min(((-a, str(k)) for a, k in keyed if a <= t), default=None)
+            after = min(((a, str(k)) for a, k in keyed if a > t), default=None)
+            taken = str(key) if key is not None else (before or after or (0, f"new {n}"))[1]
+            out.append((t, taken))
+    return out
+
+
+def test_visits_over_midnight_are_one_session(spark):
+    rng = random.Random(7)
+    rows, want = [], []
+    for device in range(60):
+        t, events = rng.randrange(80_000), []
+        for _ in range(rng.randint(1, 40)):
+            t += rng.choice((0, 900, 1799, 1800, 1801, 1801, 40_000) if device % 2 else (1500, 1800))
+            events.append((t, rng.choice((None, None, None, 11, 12, 9) if device % 3 else (None,))))
+        rows += [event(seconds=t, session=s, pseudo=f"d{device}") for t, s in events]
+        want += [(f"d{device}", t, s) for t, s in _final_sessions(events)]
+    got = with_inferred_sessions(session_frame(frame(spark, rows))).collect()
+    names: dict = {}
+    for r in got:  # inferred sessions are numbered in the order of their start
+        if r.inferred:
+            names.setdefault(r.user_pseudo_id, set()).add(int(r.final_session.split("~")[1]))
+    plain = sorted((r.user_pseudo_id, (r.event_timestamp - micros("20240110")) // 1_000_000,
+                    "new" if r.inferred else r.final_session.split("-")[1]) for r in got)
+    assert plain == sorted((d, t, s.split(" ")[0]) for d, t, s in want)
+    made = {d: len({s for e, _, s in want if e == d and s.startswith("new")}) for d, _, _ in want}
+    assert {d: len(starts) for d, starts in names.items()} == {d: n for d, n in made.items() if n}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopvalue import jobs
@@ -109,3 +110,20 @@ def test_the_export_is_scanned_once_for_commerce_and_once_for_traffic(spark, mon
         traffic = result._jdf.queryExecution().optimizedPlan().toString()
         assert sum(scans) == 1, job.__name__
         assert traffic.count("Relation [event_date") <= 2  # the reporting month reads the same traffic counts
+
+
+def test_files_of_a_clustered_table_have_separate_ranges(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id % 3 = 0 AS again", "cast(id * 7919 % 5000 AS string) AS name")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = TableStore(spark, str(tmp_path)).write("t", rows, "f", cluster_by=("again", "name"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranges = []
+    for file in os.listdir(written.path):
+        if file.endswith(".parquet"):
+            found = pq.read_table(os.path.join(written.path, file)).to_pylist()
+            keys = [(r["again"], r["name"]) for r in found]
+            ranges.append((min(keys), max(keys)))
+    ranges.sort()
+    assert len(ranges) > 2 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
