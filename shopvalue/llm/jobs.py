@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopvalue.llm import (decontamination, language_model, lexical_search, mixing, repeated_passages, secret_scan,
                             shingle_join, token_counts, toxicity, url_filter, vector_duplicates)
+from shopvalue.llm.words import limit_transfers
 from shopvalue.session import CHECKPOINT_CONF, checkpoint_root
 
 #: Rules of the page filter: host, path, verdict.
@@ -24,6 +25,7 @@ PAGE_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_transfers(spark)
     if spark.conf.get(CHECKPOINT_CONF, None):
         checkpoint_root(spark)  # the setting may have come after the session
     return spark.read.parquet(f"{folder}/{name}.parquet")

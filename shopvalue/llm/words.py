@@ -13,9 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 PIECE_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
+TRANSFER_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = "2m"
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -143,3 +146,12 @@ def small_slices(batch: pa.RecordBatch, text: int, limit: int = BATCH_BYTES) ->
         last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(first, last - first)
         first = last
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Passes rows to Python by their bytes, not 10,000 at a time, unless the session has a limit of its own.
+
+    Executors hold a batch several times over outside the heap, which long texts make costly.
+    """
+    if spark.conf.get(TRANSFER_CONF, None) is None:
+        spark.conf.set(TRANSFER_CONF, TRANSFER_BYTES)
