@@ -2,9 +2,7 @@ import hashlib
 import os
 import re
 
-import pytest
-
-from shopvalue.llm.decontamination import WINDOW_WORDS, benchmark_overlap, drop_contaminated
+from shopvalue.llm.decontamination import WINDOW_WORDS, BenchmarkWindows, benchmark_overlap, drop_contaminated
 from tests.llm.texts import by_id, documents, sample_documents
 
 PASSAGE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
@@ -70,8 +68,23 @@ def test_sample_tables_agree_with_brute_force(spark):
     _compare(benchmark_overlap(docs, benchmark), docs, [tuple(r) for r in benchmark.select("item_id", "text").collect()])
 
 
-def test_a_benchmark_too_large_for_a_task_is_refused(spark, monkeypatch):
-    monkeypatch.setattr("shopvalue.llm.decontamination.MAX_BENCHMARK_CHARS", 5)
-    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
-    with pytest.raises(ValueError):
-        benchmark_overlap(documents(spark, ["a"]), benchmark)
+def test_a_benchmark_in_several_passes(spark, monkeypatch):
+    long = PASSAGE.split() + [f"w{k}" for k in range(20)]
+    items = [(k, " ".join(long[k:k + 15])) for k in range(0, 20, 3)] + [(40, "short item"), (41, None), (42, PASSAGE)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, [None, "", " ".join(long), "x " * 900 + " ".join(long[3:18]), "a short item", "clean text"],
+                     extra=[(2, " ".join(long), None, None, None), (None, PASSAGE, None, None, None), (5, "clean text", None, None, None)])
+    whole = benchmark_overlap(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark)
+    monkeypatch.setattr("shopvalue.llm.decontamination.SET_CHARS", 300)
+    passes = benchmark_overlap(docs, benchmark)
+    _compare(passes, docs, items)
+    assert sorted(map(str, passes.collect())) == sorted(map(str, whole.collect()))
+    assert sorted(map(str, drop_contaminated(docs, benchmark).collect())) == sorted(map(str, kept.collect()))
+
+
+def test_a_set_takes_few_bytes_for_each_character():
+    text = " ".join(f"word{k * 7919 % 100_003}" for k in range(300_000))
+    windows = BenchmarkWindows([(1, text)])
+    arrays = [windows.data, windows.starts, windows.ends, *(a for found in windows.windows.values() for a in found[:2])]
+    assert sum(a.nbytes for a in arrays) < 6 * len(text)
