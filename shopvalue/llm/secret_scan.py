@@ -3,14 +3,18 @@
 Three fixed patterns find credentials of a known form.  Secrets of any other
 form are found by token efficiency: a vocabulary learned from natural text
 spends many tokens on a random string, so few characters per token give it
-away.  Digests and identifiers look random too and are set aside by form.
+away.  Rare words of any language do so too; what is almost all letters must
+therefore also have letter pairs that are rare in the vocabulary's words.
+Digests and identifiers look random and are set aside by form.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
+from collections import Counter
 from functools import cache
 
 import pyarrow as pa
@@ -22,6 +26,10 @@ from shopvalue.llm.words import small_slices
 
 #: A string with fewer characters per token than this counts as random.
 MAX_CHARS_PER_TOKEN = 2.2
+#: Mean log-likelihood of letter pairs, against evenly drawn letters, below which a string does not read as words.
+MAX_PAIR_SCORE = -0.8
+#: Strings with more digits than one in five characters need no such test.
+LETTERS_PER_DIGIT = 5
 MASK = "[secret]"
 
 ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -29,7 +37,8 @@ ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_SECRET = 16
-CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_SECRET},}}")
+#: Next to any other letter or digit a string is part of a word.
+CANDIDATE = re.compile(rf"(?<![\w+/=-])[A-Za-z0-9+/_=-]{{{MIN_SECRET},}}+(?!\w)")
 #: Shorter ends beside a known credential, such as the 0x of a number, give nothing away.
 MIN_REST = 4
 
@@ -71,8 +80,27 @@ def is_name(string: str, vocabulary: tiktoken.Encoding) -> bool:
     return len(parts) > 1 and all(p.isalpha() and len(vocabulary.encode_ordinary(" " + p)) == 1 for p in parts)
 
 
-def is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
-    """Whether a string without blanks reads as a random secret."""
+@cache
+def letter_pairs(vocabulary: tiktoken.Encoding) -> dict[str, float]:
+    """How much likelier each pair of letters is in the vocabulary's words than in random ones, as a logarithm."""
+    words = [w for w in (t.strip().lower() for t in vocabulary.token_byte_values()) if re.fullmatch(rb"[a-z]{3,}", w)]
+    counts = Counter(w[k:k + 2].decode() for w in words for k in range(len(w) - 1))
+    total = sum(counts.values()) + 26 * 26 / 2
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return {a + b: math.log((counts[a + b] + 0.5) / total * 26 * 26) for a in letters for b in letters}
+
+
+def reads_as_words(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a string of almost only letters has the letter pairs of words."""
+    if LETTERS_PER_DIGIT * sum(c.isdigit() for c in string) > len(string):
+        return False
+    known = letter_pairs(vocabulary)
+    scores = [known[a + b] for a, b in zip(string.lower(), string.lower()[1:]) if a.isalpha() and b.isalpha()]
+    return bool(scores) and sum(scores) > MAX_PAIR_SCORE * len(scores)
+
+
+def takes_many_tokens(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a string that is no digest or identifier has few characters per token."""
     if IDENTIFIER.fullmatch(string):
         return False
     if len(string) in DIGEST_LENGTHS and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", string):
@@ -80,6 +108,11 @@ def is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
     return len(string) < MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string)) and not is_name(string, vocabulary)
 
 
+def is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a string without blanks reads as a random secret."""
+    return takes_many_tokens(string, vocabulary) and not reads_as_words(string, vocabulary)
+
+
 def random_spans(text: str, vocabulary: tiktoken.Encoding, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Random strings, or what known credentials leave of them."""
     found = []
@@ -102,8 +135,8 @@ def _is_secret_piece(text: str, start: int, end: int, whole: re.Match, vocabular
     """
     if end - start < MIN_SECRET:
         runs_on = start > whole.start() and text[start].isalnum() or end < whole.end() and text[end - 1].isalnum()
-        if end - start < MIN_REST or not runs_on or not is_random(whole[0], vocabulary):
-            return False
+        return (end - start >= MIN_REST and runs_on and is_random(whole[0], vocabulary)
+                and takes_many_tokens(text[start:end], vocabulary))
     return is_random(text[start:end], vocabulary)
 
 
