@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shopvalue.llm.bloom import build_filter
 from shopvalue.llm.components import block_roots, connected_components, tiles
 from shopvalue.llm.words import SPACED, mix, run_hashes, small_slices, split_words, text_bytes
+from shopvalue.operators.ranking import global_rank
 
 WORDS = 5
 PERCENT = 80
@@ -156,10 +157,48 @@ def shingle_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     shingles and link with nothing, as do rows without an id; rows with the
     same id are one node of the graph.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")
+    sizes = _measured(texts, words)
+    differs = F.lit(False)
+    for c in ("n_shingles", "sum1", "sum2"):
+        differs = differs | (F.min(c) != F.max(c))
+    repeated = sizes.dropna(subset=["doc_id"]).groupBy("doc_id").agg(differs.alias("differs")).filter("differs").select("doc_id")
+    if repeated.head(1):
+        return _groups_by_text(texts, repeated, words, percent, block)
+    return _groups(texts, sizes, words, percent, block)
+
+
+def _measured(texts: DataFrame, words: int) -> DataFrame:
+    return texts.mapInArrow(_sizes(words), "doc_id long, n_shingles long, sum1 long, sum2 long").checkpoint()
+
+
+def _groups_by_text(texts: DataFrame, repeated: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Groups of a table in which some ids stand for several texts.
+
+    Each text of such an id is compared under a number of its own, above all
+    ids; afterwards the id holds its texts together.
+    """
+    keyed = texts.withColumn("text_key", F.xxhash64("text", F.length("text")))
+    top = texts.agg(F.max("doc_id")).first()[0]
+    numbers = global_rank(keyed.join(repeated, "doc_id").select("doc_id", "text_key").distinct(),
+                          [F.col("doc_id"), F.col("text_key")], "place").select(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), (F.col("place") + top).alias("own"))
+    numbered = keyed.join(numbers, (F.col("doc_id") == F.col("id")) & (F.col("text_key") == F.col("key")), "left").select(
+        F.coalesce("own", "doc_id").alias("doc_id"), "text").checkpoint()
+    found = _groups(numbered, _measured(numbered, words), words, percent, block)
+    named = found.join(numbers.select("id", "own"), F.col("doc_id") == F.col("own"), "left").select(
+        F.coalesce("id", "doc_id").alias("doc_id"), "n_shingles", F.col("component_id").alias("part"), "n_links").checkpoint()
+    smallest = named.groupBy("part").agg(F.min("doc_id").alias("first"))
+    placed = named.join(smallest, "part", "left")
+    whole = connected_components(placed.select("doc_id", "first"))
+    return placed.join(whole, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "n_links")
+
+
+def _groups(texts: DataFrame, sizes: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Groups of texts with an id each."""
+    spark = texts.sparkSession
     known = texts.filter("doc_id IS NOT NULL")
-    sizes = texts.mapInArrow(_sizes(words), "doc_id long, n_shingles long, sum1 long, sum2 long").checkpoint()
     same = ["n_shingles", "sum1", "sum2"]
     classes = sizes.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same).agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))

@@ -81,3 +81,18 @@ def test_one_document_of_each_group_stays(spark):
     kept = first_of_groups(docs)
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=repr) == sorted((r for r in docs.collect() if r["doc_id"] not in (2, 4)), key=repr)
+
+
+def test_ids_that_stand_for_several_texts(spark):
+    r = random.Random(12)
+    base = [f"b{k}" for k in range(60)]
+    other = [f"c{k}" for k in range(60)]
+    near = " ".join(base + ["more"])
+    rows = [(5, " ".join(base)), (5, " ".join(other)), (7, near), (9, " ".join(other[1:])), (3, "unlike " * 3 + "all"), (5, None),
+            (11, None), (11, near), (11, near), (None, near), (2, ""), (2, " ".join(f"d{k}" for k in range(40)))]
+    rows += [(r.randrange(20, 40), _edited(r, base if k % 2 else other, r.randint(0, 9))) for k in range(60)]
+    docs = documents(spark, [], extra=[(i, t, None, None, None) for i, t in rows])
+    _compare(docs)
+    _compare(docs, 5, 80)
+    kept = {x.doc_id for x in first_of_groups(documents(spark, [], extra=[(i, t, None, None, None) for i, t in rows[:5]])).collect()}
+    assert kept == {3, 5}
