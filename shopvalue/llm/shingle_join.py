@@ -31,7 +31,7 @@ WORDS = 5
 PERCENT = 80
 BLOCK = 512
 #: Shingles whose owners are counted first: those with a hash in this part of the range.
-COUNTED = 0.375
+COUNTED = 0.25
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
