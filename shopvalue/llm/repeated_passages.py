@@ -1,15 +1,15 @@
 """Removes passages that repeat text of an earlier document.
 
-A passage is any string of 50 bytes.  The suffixes of all texts that could
-start a repeated passage are sorted in buckets, one at a time, by document
-within each bucket; a suffix repeats if its first 50 bytes have been seen in
-the bucket from a smaller document.
+A passage is any string of 50 bytes.  The places where a repeated passage
+could start are sorted in buckets, one at a time, by document within each
+bucket; a passage repeats if the bucket has an equal one, told by a 64-bit
+hash, from a smaller document.
 
 Buckets come from a cover sample of the texts.  Of all 16-byte strings inside
 a 50-byte passage, the one with the smallest hash is its mark.  Equal passages
 have equal marks wherever they stand, and neighbouring passages mostly share
-theirs, so one mark stands for about 18 suffixes.  A first pass finds the
-marks that occur in two documents; only suffixes under those marks are sorted.
+theirs, so one mark stands for about 18 places.  A first pass finds the marks
+that occur in two documents; only places under those marks are sorted.
 
 Documents that copy an earlier one in full lose everything and are left out of
 the search: the first of them has all their passages.
