@@ -1,4 +1,4 @@
-"""Text cleaning."""
+"""Text cleaning, and rows as text."""
 
 from __future__ import annotations
 
@@ -22,3 +22,8 @@ def strip_white_space(text: Column) -> Column:
 def clean_id(text: Column) -> Column:
     """Stripped text, with the empty string read as missing."""
     return F.nullif(strip_white_space(text), F.lit(""))
+
+
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of the columns' values, nested ones field by field, with nulls in their places."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))

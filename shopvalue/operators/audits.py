@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.functions.numeric import ratio
 from shopvalue.functions.params import int_or_text, param_value, text_of, wanted_params
+from shopvalue.functions.text import clean_id, row_digest
 from shopvalue.operators.dedup import GROUP_COLUMNS, survivor_values
 from shopvalue.operators.transactions import COMMERCE_EVENTS, keyed_commerce_rows
 from shopvalue.sources.export import daily_rows, is_daily_shard, shard_date
@@ -61,8 +62,6 @@ def identity_split_transactions(transactions: DataFrame) -> DataFrame:
 
 def cross_month_duplicates(sessions: DataFrame) -> DataFrame:
     """Purchase groups whose copies fall in two or more months."""
-    from shopvalue.functions.text import clean_id
-
     rows = (sessions.where(F.col("event_name") == "purchase")
             .withColumn("_transaction_id", clean_id(F.col("ecommerce.transaction_id")))
             .where(F.col("_transaction_id").isNotNull())
@@ -182,10 +181,11 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 def exact_duplicate_rows(events: DataFrame) -> DataFrame:
     """Per export table: rows, distinct rows and exact repeats.
 
-    Rows are grouped on every column (nested values included), so map-side
-    combining collapses repeats before the shuffle.
+    Rows are told apart by a digest of every column (nested values included),
+    so 32 bytes of each are shuffled, not the whole row.
     """
-    distinct = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    digests = events.select("source_table", row_digest(events.columns).alias("_digest"))
+    distinct = digests.groupBy("source_table", "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     return distinct.groupBy("source_table").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -193,7 +193,6 @@ def exact_duplicate_rows(events: DataFrame) -> DataFrame:
     )
 
 
-
 SHARED_DEVICE_MIN_USERS = 2
 
 

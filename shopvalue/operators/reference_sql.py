@@ -64,6 +64,7 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "rolling_active_users": ("session_frame",),
     "curated_events_build": (),
     "inferred_sessions": ("session_frame",),
+    "customer_activity_profile": ("customer_summary", "session_frame"),
     "param_lookup": (),
     "commerce_groups": (),
     "transaction_dedup": ("commerce_groups",),

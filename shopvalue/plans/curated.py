@@ -11,9 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopvalue.functions.text import row_digest
 from shopvalue.plans.store import TableStore, file_listing, input_fingerprint
 from shopvalue.session import checkpoint_root
 from shopvalue.sources.export import INTRADAY_SHARD_PATTERN, is_daily_shard
@@ -35,11 +36,6 @@ def without_overlaps(events: DataFrame) -> DataFrame:
         F.col("_daily") | F.col("_complete_day").isNull()).drop("_complete_day")
 
 
-def row_digest(columns: list[str]) -> Column:
-    """SHA-256 of the columns' values, nested ones field by field, with nulls in their places."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
-
-
 def distinct_events(rows: DataFrame, days: DataFrame) -> DataFrame:
     """One row for each event, from a daily shard if it has one.
 

@@ -25,6 +25,7 @@ def local_session(app_name: str = "shopvalue", cores: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir is not None:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)

@@ -10,6 +10,8 @@ import pytest
 from shopvalue import jobs
 from shopvalue.operators.customers import customer_summary
 from shopvalue.operators.transactions import transaction_base
+from shopvalue.operators.monthly import session_frame
+from shopvalue.plans import activity as ac
 from shopvalue.plans import pipeline as pl
 from shopvalue.plans.store import TableStore
 
@@ -127,3 +129,17 @@ def test_files_of_a_clustered_table_have_separate_ranges(spark, tmp_path):
             ranges.append((min(keys), max(keys)))
     ranges.sort()
     assert len(ranges) > 2 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_tables_by_user_join_and_count_without_a_shuffle(spark, tmp_path):
+    source = data_dir("sf0.001")
+    value = ac.write_by_user(jobs.customer_summary(spark, source).select(*ac.VALUE_COLUMNS), "test_value", str(tmp_path))
+    activity = ac.write_by_user(ac.customer_activity(session_frame(jobs.events(spark, source))), "test_activity", str(tmp_path))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        profile = ac.activity_profile(value, activity)
+        plan = profile._jdf.queryExecution().executedPlan().toString()
+        assert profile.count() == value.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
