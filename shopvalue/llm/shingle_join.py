@@ -30,8 +30,8 @@ from shopvalue.operators.ranking import global_rank
 WORDS = 5
 PERCENT = 80
 BLOCK = 512
-#: Shingles whose owners are counted first: those with a hash in this part of the range.
-COUNTED = 0.25
+#: Shingles whose owners are counted first, as a multiple of those that a linked document may have to itself.
+COUNTED = 1.875
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -65,8 +65,9 @@ def _sizes(words: int):
     return scan
 
 
-def _counted(words: int):
-    limit = np.uint64(int(COUNTED * 2**64))
+def _counted(words: int, percent: int):
+    share = min(0.999, max(0.05, COUNTED * (100 - percent) / 100))
+    limit = np.uint64(int(share * 2**64))
 
     def scan(batches):
         for batch in batches:
@@ -203,7 +204,7 @@ def _groups(texts: DataFrame, sizes: DataFrame, words: int, percent: int, block:
     classes = sizes.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same).agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
 
-    alone = known.mapInArrow(_counted(words), "shingle long, doc_id long").groupBy("shingle").agg(
+    alone = known.mapInArrow(_counted(words, percent), "shingle long, doc_id long").groupBy("shingle").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("high")).filter("doc_id = high").groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("alone"))
     spare = F.col("n_shingles") - _least_overlap(F.col("n_shingles"), percent)
