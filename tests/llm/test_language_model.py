@@ -4,7 +4,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from shopvalue.llm import language_model as lm
@@ -56,14 +55,47 @@ def test_probabilities_after_a_word_sum_to_one_at_most(spark):
     model = lm.fit_language_model(documents(spark, texts))
     known, counts = model.frequent
     plain = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
-    for before in [*known[:12], lm.START]:
-        score, falls = lm.pair_scores(model.pairs, lm.Tokens(known, np.full(len(known), before), np.zeros(len(known), int)))
-        total = (10**score * np.where(falls, plain, 1)).sum()
+    for before, n in zip(known, counts):
+        seen = model.pairs(0).counts(lm.pair_hashes(np.full(len(known), before), known))
+        total = ((seen + lm.SMOOTHING * plain) / (n + lm.SMOOTHING)).sum()
         assert 0.6 < total <= 1.05  # the filter takes about one pair in a hundred for known
 
 
-def test_a_small_filter_keeps_the_most_frequent_pairs(spark):
-    texts = ["x y"] * 500 + [f"a{k} b{k} a{k} b{k}" for k in range(40_000)]
-    model = lm.fit_language_model(documents(spark, texts), max_bytes=1 << 16)
-    tokens = lm.token_sequence(pa.array(["x y"]))
-    assert len(model.pairs.segments) == 1 and not lm.pair_scores(model.pairs, tokens)[1][1]
+def _exact_scores(texts):
+    """What the model would say if its filters made no mistake, from pairs counted one by one."""
+    sequences = [_tokens(x) for x in texts]
+    words = Counter(w for s in sequences for w in s)
+    pairs = Counter(p for s in sequences for p in zip([None, *s], s))
+    total = sum(words.values()) + 0.5 * (len(words) + 1)
+    level = lambda n: max(c for c in (int(2 ** (k / 2)) for k in range(60)) if c <= n) if n else 0
+
+    def score(text):
+        s = _tokens(text)
+        return sum(math.log10((level(pairs[a, b]) + lm.SMOOTHING * (words[b] + 0.5) / total) / (words[a] + lm.SMOOTHING))
+                   for a, b in zip([None, *s], s))
+    return score
+
+
+@pytest.mark.parametrize("pass_bytes", [1 << 30, 20_000])
+def test_scores_count_every_pair_in_one_pass_or_several(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(lm, "SHELF_WORDS", 1 << 10)
+    r = np.random.default_rng(2)
+    texts = [" ".join(f"w{int(k)}" for k in r.zipf(1.3, 12) % 5000) for _ in range(4000)]
+    model = lm.fit_language_model(documents(spark, texts), pass_bytes)
+    assert (model.passes > 1) == (pass_bytes < 1 << 30)
+    new = ["w1 w1 w2", "never seen", "w2 new w1", "", *texts[:300]]
+    exact = _exact_scores(texts)
+    off = [x["score"] - exact(new[x["doc_id"]]) for x in lm.score_texts(documents(spark, new), model).collect()]
+    # A filter's mistakes only raise a score, and no pair goes missing, however rare.
+    assert len(off) == len(new) and min(off) > -1e-6
+    assert sum(x < 1e-6 for x in off) > 0.9 * len(off)
+
+
+def test_rare_words_outside_the_tasks_score_alike(spark, monkeypatch):
+    texts = ["a b c", "a b d", "c d e f", "a b c"] * 5 + ["x y", "z"]
+    scores = []
+    for frequent in (2, 1 << 16):
+        monkeypatch.setattr(lm, "FREQUENT_WORDS", frequent)
+        docs = documents(spark, texts)
+        scores.append({x["doc_id"]: x["score"] for x in lm.score_texts(docs, lm.fit_language_model(docs), smoothing=0.01).collect()})
+    assert scores[0] == pytest.approx(scores[1], abs=0.05)
