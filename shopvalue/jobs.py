@@ -24,6 +24,7 @@ from shopvalue.operators import quality as qu
 from shopvalue.operators import reports as rp
 from shopvalue.operators import restatement as rs
 from shopvalue.operators import subtotals as st
+from shopvalue.operators import tracking as tr
 from shopvalue.operators.transactions import commerce_events
 from shopvalue.operators.transactions import transaction_base as _transaction_base
 from shopvalue.session import checkpoint_root
@@ -248,6 +249,11 @@ def ordered_session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return fu.ordered_session_funnel(_sessions(spark, source_dir))
 
 
+def tracking_break_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which an event of one platform broke off or doubled."""
+    return tr.tracking_break_alerts(_sessions(spark, source_dir))
+
+
 def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly figures at month end beside those of now."""
     return rs.month_close_restatement(_sessions(spark, source_dir))

@@ -57,6 +57,7 @@ SQL_INPUTS: dict[str, tuple[str, ...]] = {
     "reporting_month": ("monthly_traffic",),
     "monthly_series": ("monthly_metrics", "report_basis"),
     "ordered_session_funnel": ("session_frame",),
+    "tracking_break_alerts": ("session_frame",),
     "month_close_restatement": ("session_frame", "monthly_traffic", "monthly_commerce"),
     "linked_customer_value": ("commerce_groups",),
     "first_order_source_value": ("commerce_groups", "session_frame", "customer_summary"),
