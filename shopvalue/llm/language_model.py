@@ -248,7 +248,9 @@ def _measure(held, frequent, total: int, distinct: int, smoothing: float, first:
                 n = np.where(common, counts[place], 0) if len(known) else np.zeros(len(place), np.int64)
                 plain = np.where(common, np.log10(n + 0.5) - all_words, 0.0)
                 covered = np.flatnonzero(held.value.covers(tokens.pairs))
-                seen = held.value.counts(tokens.pairs[covered])
+                # Asked in order, neighbours lie in one shelf, and frequent pairs with many levels come once.
+                distinct_pairs, of = np.unique(tokens.pairs[covered], return_inverse=True)
+                seen = held.value.counts(distinct_pairs)[of]
                 smooth = np.where(common, smoothing * 10**plain, 0.0)[covered]
                 score, fallen = np.zeros(len(plain)), np.zeros(len(plain), bool)
                 fallen[covered] = seen == 0
