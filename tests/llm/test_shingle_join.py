@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shopvalue.llm import shingle_join
+from shopvalue.llm.components import tiles
 from shopvalue.llm.shingle_join import first_of_groups, occurrence_search, shingle_groups
 from tests.llm.texts import documents, sample_documents
 
@@ -96,3 +98,27 @@ def test_ids_that_stand_for_several_texts(spark):
     _compare(docs, 5, 80)
     kept = {x.doc_id for x in first_of_groups(documents(spark, [], extra=[(i, t, None, None, None) for i, t in rows[:5]])).collect()}
     assert kept == {3, 5}
+
+
+def test_a_family_travels_once(spark, monkeypatch):
+    r = random.Random(7)
+    base = [f"b{k}" for k in range(160)]
+    docs = documents(spark, [_edited(r, base, 1) for _ in range(700)])
+    dealt = []
+
+    def counted(*how):
+        rows = tiles(*how).checkpoint()
+        dealt.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(shingle_join, "tiles", counted)
+    found = shingle_groups(docs, 4, 85)
+    assert dealt == [700]
+    assert found.filter("component_id = 0 AND n_links = 699").count() == 700
+
+
+def test_long_texts_count_as_several(spark):
+    rows = spark.range(40).selectExpr("id", "0L AS kind", "IF(id < 10, 7D, 1D) AS size")
+    tile_count = lambda *weight: tiles(rows, ["kind"], "id", 50, *weight).select("tile").distinct().count()
+    assert tile_count() == 1
+    assert tile_count(rows["size"]) == 3
