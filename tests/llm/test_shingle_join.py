@@ -122,3 +122,15 @@ def test_long_texts_count_as_several(spark):
     tile_count = lambda *weight: tiles(rows, ["kind"], "id", 50, *weight).select("tile").distinct().count()
     assert tile_count() == 1
     assert tile_count(rows["size"]) == 3
+
+
+def test_copies_alone_are_not_searched(spark, monkeypatch):
+    r = random.Random(8)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(80)) for _ in range(30)]
+    searched = []
+    sets_of = shingle_join._sets_of
+    monkeypatch.setattr(shingle_join, "_sets_of", lambda wanted, words: searched.append(wanted.value) or sets_of(wanted, words))
+    docs = documents(spark, texts + texts)
+    found = {tuple(x) for x in shingle_groups(docs, 4, 85).select("doc_id", "component_id", "n_links").collect()}
+    assert found == {(k, k % 30, 1) for k in range(60)}
+    assert not searched[0].contains(shingle_join._keys(np.arange(60))).any()
