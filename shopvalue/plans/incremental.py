@@ -19,7 +19,7 @@ from shopvalue.operators import changes as ch
 from shopvalue.operators import monthly as mo
 from shopvalue.operators import quality as qu
 from shopvalue.operators.dedup import GROUP_COLUMNS, group_columns, group_key_text, keep_survivors
-from shopvalue.operators.transactions import keyed_commerce_rows, shape_transactions, transaction_base
+from shopvalue.operators.transactions import commerce_events, keyed_commerce_rows, shape_transactions, transaction_base
 from shopvalue.plans.state import PartitionedState
 from shopvalue.plans.store import TableStore
 from shopvalue.schema import EXPORT_EVENTS
@@ -91,14 +91,14 @@ def touched_months(all_events: DataFrame, new_events: DataFrame) -> DataFrame:
 
     The months of the new rows; every month holding a row of a commerce
     group that a new row joins (its kept row may move); and every month in
-    which a buyer with a new purchase has one.
+    which a buyer with a new purchase has one.  Of ``all_events``, purchases
+    and refunds are enough.
     """
-    new_sessions = mo.session_frame(new_events)
-    months = new_sessions.select("month").distinct()
-    sessions = mo.session_frame(all_events)
-    commerce = sessions.where(F.col("event_name").isin("purchase", "refund"))
-    keyed_all = _month_keys(commerce)
-    keyed_new = _month_keys(new_sessions.where(F.col("event_name").isin("purchase", "refund")))
+    months = mo.session_frame(new_events).select("month").distinct()
+    new_sales = mo.session_frame(commerce_events(new_events).checkpoint())
+    sales = mo.session_frame(commerce_events(all_events))
+    keyed_all = _month_keys(sales)
+    keyed_new = _month_keys(new_sales)
     # Group columns are NULL by design in some parts, so match null-safely.
     new_groups = keyed_new.select(*[F.col(c).alias(f"_n{c}") for c in GROUP_COLUMNS]).distinct()
     match = [F.col(c).eqNullSafe(F.col(f"_n{c}")) for c in GROUP_COLUMNS]
@@ -106,10 +106,10 @@ def touched_months(all_events: DataFrame, new_events: DataFrame) -> DataFrame:
     for m in match[1:]:
         cond = cond & m
     group_months = keyed_all.join(new_groups, cond, "left_semi").select("month").distinct()
-    buyers = (new_sessions.where((F.col("event_name") == "purchase") & F.col("analytics_user_key").isNotNull())
+    buyers = (new_sales.where((F.col("event_name") == "purchase") & F.col("analytics_user_key").isNotNull())
               .select("analytics_user_key").distinct())
     # A late first purchase also changes the month that counted the buyer as new before.
-    buyer_months = (sessions.where(F.col("event_name") == "purchase")
+    buyer_months = (sales.where(F.col("event_name") == "purchase")
                     .join(buyers, "analytics_user_key", "left_semi").select("month"))
     return months.unionByName(group_months).unionByName(buyer_months).distinct()
 
@@ -125,15 +125,15 @@ def refresh_monthly_tables(spark: SparkSession, store: TableStore, all_events: D
 
     Traffic is recomputed from the events of touched months only; commerce
     groups and first purchases need their whole history, which is the
-    purchase and refund rows alone.  Untouched months are carried over from
+    purchase and refund rows alone; these are read from the export once.  Untouched months are carried over from
     the published tables.  The quality row is renewed too, because a new
     currency changes the money basis of the change table.  Returns the
     touched months.
     """
-    months = F.broadcast(touched_months(all_events, new_events)).checkpoint(eager=True)
-    sessions = mo.session_frame(all_events)
-    in_touched = sessions.join(F.broadcast(months), "month", "left_semi")
-    kept = mo.kept_commerce(sessions).checkpoint(eager=True)
+    sales = commerce_events(all_events).checkpoint()
+    months = F.broadcast(touched_months(sales, new_events)).checkpoint(eager=True)
+    in_touched = mo.session_frame(all_events).join(F.broadcast(months), "month", "left_semi")
+    kept = mo.kept_commerce(mo.session_frame(sales)).checkpoint(eager=True)
     facts = mo.monthly_facts(mo.monthly_traffic(in_touched), mo.monthly_commerce(kept),
                              mo.repeat_purchasers(kept), mo.new_purchasers(kept))
     fresh = mo.monthly_metrics(facts)
@@ -141,7 +141,7 @@ def refresh_monthly_tables(spark: SparkSession, store: TableStore, all_events: D
     metrics = (old.join(F.broadcast(months), "month", "left_anti")
                .unionByName(fresh.select(*old.columns)))
     store.write("monthly_metrics", metrics, fingerprint, ("month",))
-    store.write("data_quality", qu.data_quality(transaction_base(all_events)), fingerprint)
+    store.write("data_quality", qu.data_quality(transaction_base(sales)), fingerprint)
     monthly = store.read("monthly_metrics")
     changes = ch.monthly_metric_changes(ch.metric_long(monthly, catalog, store.read("data_quality")))
     store.write("monthly_metric_changes", changes, fingerprint, ("month",))

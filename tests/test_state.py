@@ -67,6 +67,24 @@ def test_refreshed_months_equal_a_full_rebuild(spark):
     assert_same_rows(spark_rows(store.read("monthly_metric_changes"), changes.columns), spark_rows(changes), changes.columns)
 
 
+def test_a_refresh_reads_the_history_twice(spark):
+    old = frame(spark, [event("purchase", "20240310", user_id="a", tid="t1", revenue=5.0), event(day="20240110")])
+    new = frame(spark, [event("purchase", "20240111", user_id="a", tid="t2", revenue=5.0)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = TableStore(spark, _folder())
+    store.write("monthly_metrics", mo.monthly_metrics_from_events(old), "old", ("month",))
+    every = old.unionByName(new)
+    inc.refresh_monthly_tables(spark, store, every.mapInArrow(counted, every.schema), new,
+                               jobs.metric_catalog(spark, data_dir("sf0.001")), "new")
+    assert read.value == 2 * every.count()  # once for purchases and refunds, once for traffic
+
+
 @pytest.mark.parametrize("name", ["customer_summary", "data_quality", "monthly_commerce"])
 def test_streamed_tables_equal_their_batch_form(spark, name):
     source = data_dir("sf0.001")
