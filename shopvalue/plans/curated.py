@@ -39,18 +39,25 @@ def without_overlaps(events: DataFrame) -> DataFrame:
 def distinct_events(rows: DataFrame, days: DataFrame) -> DataFrame:
     """One row for each event, from a daily shard if it has one.
 
-    Rows are dealt by day and by part of the digest, which is also how they are
-    written, so whole rows are shuffled once.  ``days`` has the rows of each day.
+    Rows are dealt by day, and those of a large day by columns that copies share.
+    That is also how they are written, so whole rows are shuffled once; their
+    digests are made afterwards, as they would not compress on the way.
+    ``days`` has the rows of each day.
     """
     plain = [c for c in rows.columns if c not in ("source_table", "event_day", "_daily")]
     parts = F.broadcast(days.select(F.col("event_day").alias("_day"), F.ceil(F.col("rows") / FILE_ROWS).alias("_parts")))
-    dealt = rows.withColumn("_digest", row_digest(plain)).join(parts, F.col("event_day").eqNullSafe(F.col("_day")))
-    dealt = dealt.withColumn("_part", F.pmod(F.xxhash64("_digest"), "_parts")).withColumn(
+    spread = F.xxhash64("event_timestamp", "event_bundle_sequence_id", "user_pseudo_id")
+    placed = rows.join(parts, F.col("event_day").eqNullSafe(F.col("_day"))).withColumn("_part", F.pmod(spread, "_parts"))
+    # A fixed number of tasks: Spark would join them by their compressed size,
+    # while the rows are sorted uncompressed.
+    total = days.agg(F.sum("rows")).first()[0] or 0
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // FILE_ROWS)
+    dealt = placed.select(*plain, "source_table", "event_day", "_part").repartition(tasks, "event_day", "_part")
+    told = dealt.withColumn("_digest", row_digest(plain)).withColumn(
         "dataset", F.when(F.col("event_day").isNull(), QUARANTINE).otherwise(EVENTS))
-    place = ["dataset", "event_day", "_part"]
-    best = Window.partitionBy(*place, "_digest").orderBy(F.desc("_daily"), "source_table")
-    return dealt.repartition(*place).withColumn("_rank", F.row_number().over(best)).where("_rank = 1").drop(
-        "_rank", "_digest", "_part", "_parts", "_day", "_daily")
+    # Names of daily shards come before those of intraday ones.
+    best = Window.partitionBy("dataset", "event_day", "_part", "_digest").orderBy("source_table")
+    return told.withColumn("_rank", F.row_number().over(best)).where("_rank = 1").drop("_rank", "_digest", "_part")
 
 
 def _rows_written(spark: SparkSession, path: str, like: DataFrame) -> int:

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shopvalue.plans.curated import EVENTS, QUARANTINE, build_curated_events, curated_events_build
+from shopvalue.plans import curated
+from shopvalue.plans.curated import EVENTS, QUARANTINE, build_curated_events, curated_events_build, distinct_events, without_overlaps
 from shopvalue.plans.store import TableStore
 
 from tests.conftest import data_dir
@@ -37,6 +38,27 @@ def test_overlaps_repeats_and_undated_rows(spark, tmp_path):
     assert [r.event_date for r in store.read(QUARANTINE).collect()] == ["00000000"]
 
 
+def test_only_the_events_themselves_are_shuffled(spark):
+    rows = without_overlaps(frame(spark, [event(seconds=1)])).withColumn("event_day", F.to_date("event_date", "yyyyMMdd"))
+    days = spark.createDataFrame([(dt.date(2024, 1, 10), 1)], "event_day date, rows bigint")
+    plan = distinct_events(rows, days)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    moved = [plan.output().apply(k).name() for k in range(plan.output().size())]
+    assert sorted(moved) == sorted([*frame(spark, []).columns, "event_day", "_part"])
+
+
+def test_repeats_in_a_day_of_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(curated, "FILE_ROWS", 2)
+    rows = [event(seconds=s, pseudo=p, bundle=b) for s in range(5) for p in ("dev1", None) for b in (1, None)]
+    rows += [{**rows[0], "event_timestamp": None}, {**rows[0], "event_params": None}, {**rows[0], "event_date": "none"}]
+    copies = [{**r, "source_table": shard} for r in rows for shard in ("events_intraday_20240111", "events_20240110", "events_20240112")]
+    store = TableStore(spark, str(tmp_path))
+    got = build_curated_events(frame(spark, copies), store, "first")
+    assert [tuple(r) for r in got.collect()] == [(None, 1, 2, 0), (dt.date(2024, 1, 10), 22, 44, 0)]
+    assert {r[0] for r in store.read(EVENTS).select("source_table").collect()} == {"events_20240110"}
+
+
 def test_no_rows(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert build_curated_events(frame(spark, []), store, "none").count() == 0
