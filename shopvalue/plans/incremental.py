transaction_base_merge: skip files of other days when merging shards

Symptom: Each merge read every row of the events it was given, with all columns, even if only some of their shards were new.
Evidence: On 0.10 GB, 18.2 million rows were read for 2.6 million events. The new shards were picked by a join after the scan, so no file could be skipped.
Fix: The range of the new shards' names is now a filter of the scan, which skips folders and parts of Parquet files that hold other days only. The join still picks the exact shards.
Effect: at 1 GB of input CPU 1019 -> 948 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.02 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3023 -> 2550 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 11.61 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 1 GB of input CPU 1035 -> 1005 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.03 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -59,6 +59,18 @@ def merge_rows(fresh: DataFrame, state: PartitionedState) -> None:
     state.replace(old.join(keys, "_key", "left_anti").unionByName(winners), touched)
 
 
+def rows_of_shards(events: DataFrame, shards: DataFrame) -> DataFrame:
+    """Rows of the named shards.
+
+    The range of names lets the scan skip folders, or parts of Parquet files,
+    that hold other days only.
+    """
+    first, last = shards.agg(F.min("source_table"), F.max("source_table")).first()
+    near = events.where(F.col("source_table").between(F.lit(first), F.lit(last)))
+    # One name for each day of the export.
+    return near.join(F.broadcast(shards), "source_table", "left_semi")
+
+
 def merge_shards(spark: SparkSession, new_events: DataFrame, state_path: str, log_path: str) -> DataFrame:
     """Upsert the commerce rows of new daily shards into the survivor state.
 
@@ -72,9 +84,7 @@ def merge_shards(spark: SparkSession, new_events: DataFrame, state_path: str, lo
     except AnalysisException:  # no shard merged yet
         pass
     shards = shards.checkpoint(eager=True)
-    # One name for each day of the export.
-    fresh = keyed_rows(new_events.join(F.broadcast(shards), "source_table", "left_semi"))
-    merge_rows(fresh, commerce_state(spark, state_path))
+    merge_rows(keyed_rows(rows_of_shards(new_events, shards)), commerce_state(spark, state_path))
     shards.write.mode("append").parquet(log_path)
     return shards
 

@@ -52,6 +52,43 @@ def test_every_merged_shard_is_recorded(spark):
     assert row["gross_revenue_local"] == 7.0 and str(row["event_date"]) == "2024-01-12"
 
 
+@pytest.mark.parametrize("by_folder", [True, False])
+def test_a_merge_skips_the_files_of_other_days(spark, by_folder):
+    path = f"{_folder()}/export"
+    rows = frame(spark, [event("purchase", f"202401{day}", user_id="a", tid=f"t{day}") for day in range(10, 16)])
+    if by_folder:
+        rows.write.partitionBy("source_table").parquet(path)
+    else:
+        rows.repartitionByRange(6, "source_table").write.parquet(path)
+    names = ["events_20240112", "events_20240114"]
+    shards = spark.createDataFrame([(n,) for n in names], "source_table string")
+    found = inc.rows_of_shards(spark.read.parquet(path), shards)
+    assert sorted(r["source_table"] for r in found.collect()) == names
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    filters = scan.split("PartitionFilters: [" if by_folder else "PushedFilters: [")[1].split("]")[0]
+    assert "source_table" in filters and "events_20240112" in filters
+    assert inc.rows_of_shards(spark.read.parquet(path), shards.limit(0)).count() == 0
+
+
+def test_a_merge_of_repeated_and_empty_rows(spark):
+    folder = _folder()
+    sale = event("purchase", "20240110", user_id="a", tid="t1", revenue=5.0)
+    nobody = {**event("refund", "20240112", pseudo=None, currency=None), "ecommerce": None, "event_timestamp": None}
+    rows = [sale, sale, nobody, nobody, event("purchase", shard="events_intraday_20240113", tid="t2"),
+            {**event("purchase", tid="t3"), "source_table": None}]
+    merge = lambda some: inc.merge_shards(spark, frame(spark, some), f"{folder}/state", f"{folder}/log")
+    assert merge([]).count() == 0
+    assert sorted(r[0] for r in merge(rows).collect()) == ["events_20240110", "events_20240112"]
+    late = event("purchase", "20240111", user_id="b", tid="t4", revenue=7.0)  # a day between merged ones
+    assert [r[0] for r in merge([*rows, late]).collect()] == ["events_20240111"]
+    columns = ["event_name", "user_id", "source_transaction_id", "gross_revenue_local"]
+    got = spark_rows(inc.transaction_base_from_state(spark, f"{folder}/state"), columns)
+    want = spark_rows(transaction_base(frame(spark, [*rows, late])), columns)
+    assert_same_rows(got, want, columns)
+    assert len(got) == 3
+
+
 def test_refreshed_months_equal_a_full_rebuild(spark):
     buy = lambda day, user, **more: event("purchase", day, user_id=user, tid=f"{user}{day}", revenue=5.0, revenue_usd=6.0, **more)
     old = frame(spark, [buy("20240310", "a"), buy("20240510", "b"), event(day="20240110")])
